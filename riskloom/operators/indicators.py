@@ -168,3 +168,31 @@ def var_label(bars_with_returns: DataFrame) -> DataFrame:
             .where(F.col("next_day_return").isNotNull())
             .withColumn("realized_vol", F.abs("next_day_return") * float(np.sqrt(TRADING_DAYS)))
             .withColumn("var_95", F.lit(-VAR_Z) * F.col("realized_vol")))
+
+
+def revisions(stored: DataFrame, current: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Stored indicator rows that a later computation disagrees with.
+
+    Compares the twelve indicators of keys present in both runs: an indicator
+    differs when exactly one side is NULL, or both are present and their
+    relative difference exceeds ``rel_tol``.  Keys only in ``current`` are new
+    rows, not revisions.  Returns ticker, date, changed_columns and the stored
+    and current RSI and ATR.
+    """
+    s = stored.select("ticker", "date", *[F.col(c).alias(f"s_{c}") for c in INDICATOR_COLUMNS])
+    c = current.select("ticker", "date", *[F.col(x).alias(f"c_{x}") for x in INDICATOR_COLUMNS])
+    both = s.join(c, ["ticker", "date"], "inner")
+    flags = []
+    for name in INDICATOR_COLUMNS:
+        a, b = F.col(f"s_{name}"), F.col(f"c_{name}")
+        scale = F.greatest(F.abs(a), F.abs(b))
+        differs = (F.when(a.isNull() != b.isNull(), 1)
+                   .when(a.isNotNull() & b.isNotNull() & (F.abs(a - b) > F.lit(rel_tol) * scale), 1)
+                   .otherwise(0))
+        flags.append(differs)
+    changed = sum(flags[1:], flags[0])
+    return (both.withColumn("changed_columns", changed.cast("int"))
+            .where(F.col("changed_columns") > 0)
+            .select("ticker", "date", "changed_columns",
+                    F.col("s_rsi_14").alias("stored_rsi_14"), F.col("c_rsi_14").alias("current_rsi_14"),
+                    F.col("s_atr").alias("stored_atr"), F.col("c_atr").alias("current_atr")))

@@ -152,3 +152,96 @@ def build_technical_indicators(spark: SparkSession, data_dir: str,
 def indicator_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the stored indicator table built from ``data_dir``."""
     return summarize_indicators(build_technical_indicators(spark, data_dir))
+
+
+def revise_stale(spark: SparkSession, stale_keys: DataFrame, current: DataFrame,
+                 path: str) -> dict[str, int]:
+    """Replace stored rows whose keys are in ``stale_keys`` with their current values.
+
+    First-wins storage never revises a row by itself; this is the explicit,
+    opt-in correction for rows that late or corrected bars made stale.
+    """
+    rows = current.join(stale_keys.select("ticker", "date"), ["ticker", "date"], "left_semi")
+    rows = rows.select("ticker", "date", *ind.INDICATOR_COLUMNS).withColumn(
+        "month_key", keyed_table.month_key("date"))
+    return keyed_table.upsert(spark, rows, path, ["ticker", "date"], partition_by="month_key")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the window-based jobs.
+# NaN is tested as "not finite and not infinite": DuckDB folds isnan() away using
+# Parquet column statistics that do not record NaN.
+VALID_BARS_SQL = """
+WITH valid AS (
+    SELECT * FROM quote_landing
+    WHERE open IS NOT NULL AND (isfinite(open) OR isinf(open)) AND high IS NOT NULL AND (isfinite(high) OR isinf(high))
+      AND low IS NOT NULL AND (isfinite(low) OR isinf(low)) AND close IS NOT NULL AND (isfinite(close) OR isinf(close))
+      AND volume IS NOT NULL AND (isfinite(volume) OR isinf(volume))
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
+                                 ORDER BY pulled_at DESC, close DESC) AS rn
+    FROM valid
+)
+SELECT ticker, trade_date AS date, open, high, low, close, CAST(volume AS BIGINT) AS volume
+FROM ranked WHERE rn = 1
+"""
+
+SIMPLE_RETURNS_SQL = f"""
+WITH bars AS ({VALID_BARS_SQL})
+SELECT ticker, date, close,
+       CASE WHEN lag(close, 1) OVER w <> 0 THEN close / lag(close, 1) OVER w - 1 END AS returns_1d,
+       CASE WHEN lag(close, 5) OVER w <> 0 THEN close / lag(close, 5) OVER w - 1 END AS returns_5d
+FROM bars WINDOW w AS (PARTITION BY ticker ORDER BY date)
+"""
+
+SERIES_COVERAGE_SQL = f"""
+WITH bars AS ({VALID_BARS_SQL})
+SELECT ticker, count(*) AS bar_count, min(date) AS first_date, max(date) AS last_date,
+       min(close) AS min_close, max(close) AS max_close
+FROM bars GROUP BY ticker
+"""
+
+BOLLINGER_BANDS_SQL = f"""
+WITH bars AS ({VALID_BARS_SQL}),
+stats AS (
+    SELECT ticker, date, close,
+           count(close) OVER w AS n, avg(close) OVER w AS m, stddev_pop(close) OVER w AS sd
+    FROM bars WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+), bands AS (
+    SELECT ticker, date, close,
+           CASE WHEN n = 20 THEN m + 2 * sd END AS bb_high,
+           CASE WHEN n = 20 THEN m END AS bb_mid,
+           CASE WHEN n = 20 THEN m - 2 * sd END AS bb_low
+    FROM stats
+)
+SELECT ticker, date, bb_high, bb_mid, bb_low,
+       CASE WHEN bb_high - bb_low <> 0 THEN (close - bb_low) / (bb_high - bb_low) END AS bb_position
+FROM bands
+"""
+
+RETURNS_SQL = f"""
+WITH bars AS ({VALID_BARS_SQL})
+SELECT ticker, date, close,
+       CASE WHEN lag(close, 1) OVER w <> 0 THEN close / lag(close, 1) OVER w - 1 END AS returns_1d
+FROM bars WINDOW w AS (PARTITION BY ticker ORDER BY date)
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH r AS ({RETURNS_SQL})
+SELECT ticker, date,
+       CASE WHEN count(returns_1d) OVER w = 20 THEN stddev_samp(returns_1d) OVER w END AS volatility_20d
+FROM r WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+VAR_TARGET_SQL = f"""
+WITH r AS ({RETURNS_SQL}),
+n AS (SELECT ticker, date, lead(returns_1d) OVER (PARTITION BY ticker ORDER BY date) AS nr FROM r)
+SELECT ticker, date, nr AS next_day_return, abs(nr) * sqrt(252.0) AS realized_vol,
+       -1.645 * (abs(nr) * sqrt(252.0)) AS var_95
+FROM n WHERE nr IS NOT NULL
+"""
+
+VOLATILITY_VAR_LABEL_SQL = f"""
+WITH v AS ({ROLLING_VOLATILITY_SQL}), t AS ({VAR_TARGET_SQL})
+SELECT t.ticker, t.date, v.volatility_20d, t.var_95
+FROM t JOIN v ON t.ticker = v.ticker AND t.date = v.date
+"""

@@ -139,3 +139,39 @@ def backfill_price_history(spark: SparkSession, data_dir: str, end=CALENDAR_END,
     path = export_path or f"{run_folder(spark, 'price_history_export')}/price_history_{form}"
     write_csv_export(out, path)
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+VIX_SERIES_SQL = """
+WITH ranked AS (
+    SELECT trade_date, close, row_number() OVER (PARTITION BY trade_date
+                                                 ORDER BY pulled_at DESC, close DESC) AS rn
+    FROM quote_landing WHERE ticker = '^VLX' AND close IS NOT NULL AND (isfinite(close) OR isinf(close))
+)
+SELECT trade_date AS date, close AS vix FROM ranked WHERE rn = 1
+"""
+
+DOLLAR_INDEX_SERIES_SQL = """
+WITH ranked AS (
+    SELECT trade_date, close, row_number() OVER (PARTITION BY trade_date
+                                                 ORDER BY pulled_at DESC, close DESC) AS rn
+    FROM quote_landing WHERE ticker = 'UDX' AND close IS NOT NULL AND (isfinite(close) OR isinf(close))
+)
+SELECT trade_date AS date, close, (close - 20) * 5 + 90 AS dollar_index FROM ranked WHERE rn = 1
+"""
+
+MACRO_HISTORY_REGIMES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM macro_history),
+s AS (SELECT *, treasury_10y - treasury_2y AS slope FROM d),
+r AS (
+    SELECT date, vix, slope, market_regime AS stored_regime,
+           CASE WHEN vix > 25 THEN 'Risk-Off' WHEN slope < -0.5 THEN 'Risk-Off'
+                WHEN vix < 15 THEN 'Risk-On' ELSE 'Neutral' END AS regime
+    FROM s
+)
+SELECT date, vix, slope AS yield_curve_slope, slope < 0 AS inverted, regime AS market_regime,
+       CAST(CASE regime WHEN 'Risk-On' THEN 1 WHEN 'Neutral' THEN 0 ELSE -1 END AS INTEGER)
+           AS market_regime_encoded,
+       stored_regime
+FROM r
+"""

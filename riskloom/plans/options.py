@@ -98,3 +98,77 @@ def options_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-wide daily put/call ratio from the index fund's nearest expiry."""
     return opt.market_put_call(load_chain(spark, data_dir), MARKET_INDEX)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+NEAREST_EXPIRY_CHAIN_SQL = """
+WITH latest AS (
+    SELECT ticker, snapshot_date, max(fetched_at) AS fetched_at
+    FROM option_contracts GROUP BY ticker, snapshot_date
+), chosen AS (
+    SELECT DISTINCT c.* FROM option_contracts c
+    JOIN latest l USING (ticker, snapshot_date, fetched_at)
+), nearest AS (
+    SELECT ticker, snapshot_date, min(expiry) AS expiry FROM chosen GROUP BY ticker, snapshot_date
+)
+SELECT f.ticker, f.snapshot_date, f.contract_symbol, f.expiry, f.side, f.strike, f.volume,
+       f.implied_volatility
+FROM chosen f JOIN nearest n USING (ticker, snapshot_date, expiry)
+"""
+
+OPTIONS_VOLUME_SKEW_SQL = f"""
+WITH chain AS ({NEAREST_EXPIRY_CHAIN_SQL}),
+c AS (
+    SELECT *, volume IS NOT NULL AND (isfinite(volume) OR isinf(volume)) AS vok,
+           implied_volatility IS NOT NULL AND (isfinite(implied_volatility) OR isinf(implied_volatility)) AS iok
+    FROM chain
+), g AS (
+    SELECT ticker, snapshot_date,
+           coalesce(sum(CASE WHEN side = 'put' AND vok THEN volume END), 0) AS puts,
+           coalesce(sum(CASE WHEN side = 'call' AND vok THEN volume END), 0) AS calls,
+           count(CASE WHEN side = 'put' THEN 1 END) AS n_put,
+           count(CASE WHEN side = 'call' THEN 1 END) AS n_call,
+           avg(CASE WHEN side = 'put' AND iok THEN implied_volatility END) AS piv,
+           avg(CASE WHEN side = 'call' AND iok THEN implied_volatility END) AS civ
+    FROM c GROUP BY ticker, snapshot_date
+), s AS (
+    SELECT *, CASE WHEN n_put = 0 THEN 0.0 ELSE piv END AS put_iv,
+              CASE WHEN n_call = 0 THEN 0.0 ELSE civ END AS call_iv
+    FROM g
+)
+SELECT ticker, snapshot_date, CAST(puts AS BIGINT) AS puts_volume, CAST(calls AS BIGINT) AS calls_volume,
+       CASE WHEN calls = 0 THEN 0.0 ELSE puts / calls END AS put_call_ratio,
+       put_iv, call_iv, put_iv - call_iv AS put_skew
+FROM s
+"""
+
+GAMMA_EXPOSURE_SQL = f"""
+WITH chain AS ({NEAREST_EXPIRY_CHAIN_SQL}),
+c AS (
+    SELECT *, volume IS NOT NULL AND (isfinite(volume) OR isinf(volume)) AS vok,
+           implied_volatility IS NOT NULL AND (isfinite(implied_volatility) OR isinf(implied_volatility)) AS iok
+    FROM chain
+), g AS (
+    SELECT ticker, snapshot_date,
+           coalesce(sum(CASE WHEN side = 'call' AND vok AND iok THEN volume * implied_volatility END), 0)
+         - coalesce(sum(CASE WHEN side = 'put' AND vok AND iok THEN volume * implied_volatility END), 0) AS num,
+           coalesce(sum(CASE WHEN vok THEN volume END), 0) AS den
+    FROM c GROUP BY ticker, snapshot_date
+), e AS (SELECT ticker, snapshot_date, CASE WHEN den = 0 THEN 0.0 ELSE num / den END AS gamma_exposure FROM g)
+SELECT ticker, snapshot_date, gamma_exposure,
+       CASE WHEN gamma_exposure > 0.5 THEN 'Extreme Long' WHEN gamma_exposure > 0.1 THEN 'Long'
+            WHEN gamma_exposure < -0.5 THEN 'Extreme Short' WHEN gamma_exposure < -0.1 THEN 'Short'
+            ELSE 'Neutral' END AS gamma_level
+FROM e
+"""
+
+MARKET_PUT_CALL_RATIO_SQL = f"""
+WITH chain AS ({NEAREST_EXPIRY_CHAIN_SQL}),
+g AS (
+    SELECT snapshot_date,
+           coalesce(sum(CASE WHEN side = 'put' AND volume IS NOT NULL AND (isfinite(volume) OR isinf(volume)) THEN volume END), 0) AS puts,
+           coalesce(sum(CASE WHEN side = 'call' AND volume IS NOT NULL AND (isfinite(volume) OR isinf(volume)) THEN volume END), 0) AS calls
+    FROM chain WHERE ticker = 'IXF' GROUP BY snapshot_date
+)
+SELECT snapshot_date AS date, CASE WHEN calls = 0 THEN NULL ELSE puts / calls END AS put_call_ratio FROM g
+"""

@@ -149,3 +149,39 @@ def sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall summary of stored sentiment; no row when nothing is scored."""
     return sent.overall_summary(scored_rows(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+ARTICLE_SENTIMENT_SCORES_SQL = """
+WITH l AS (
+    SELECT url, model_tag, logits[1] AS a, logits[2] AS b, logits[3] AS c
+    FROM article_logits WHERE logits IS NOT NULL
+), e AS (
+    SELECT url, model_tag, (NOT isfinite(a) AND NOT isinf(a)) OR (NOT isfinite(b) AND NOT isinf(b)) OR (NOT isfinite(c) AND NOT isinf(c)) AS bad,
+           exp(a - greatest(a, b, c)) AS ea, exp(b - greatest(a, b, c)) AS eb,
+           exp(c - greatest(a, b, c)) AS ec
+    FROM l
+), p AS (
+    SELECT url, model_tag,
+           CASE WHEN NOT bad THEN ea / (ea + eb + ec) END AS negative_prob,
+           CASE WHEN NOT bad THEN eb / (ea + eb + ec) END AS neutral_prob,
+           CASE WHEN NOT bad THEN ec / (ea + eb + ec) END AS positive_prob
+    FROM e
+)
+SELECT url, model_tag, negative_prob, neutral_prob, positive_prob,
+       positive_prob - negative_prob AS sentiment_score,
+       greatest(negative_prob, neutral_prob, positive_prob) AS confidence
+FROM p
+"""
+
+ARTICLE_SENTIMENT_LABEL_SQL = """
+WITH l AS (
+    SELECT url, model_tag, logits[1] AS a, logits[2] AS b, logits[3] AS c
+    FROM article_logits
+    WHERE logits IS NOT NULL AND len(logits) = 3
+      AND NOT ((NOT isfinite(logits[1]) AND NOT isinf(logits[1])) OR (NOT isfinite(logits[2]) AND NOT isinf(logits[2])) OR (NOT isfinite(logits[3]) AND NOT isinf(logits[3])))
+)
+SELECT url, model_tag,
+       CASE WHEN a >= b AND a >= c THEN 'Negative' WHEN b >= c THEN 'Neutral' ELSE 'Positive' END AS label
+FROM l
+"""

@@ -23,4 +23,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one landed table.  Jobs read timestamps as UTC, so the session zone is pinned."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(data_dir, name))

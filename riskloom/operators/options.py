@@ -1,14 +1,14 @@
 """Options positioning from option-chain snapshots.
 
 A (ticker, snapshot_date) chain may be fetched several times a day; only the
-latest fetch counts and only its nearest expiry.  The pick is one aggregate
-(``max`` of a struct), joined back on its keys; aggregates combine map-side, and
-adaptive execution splits a hot chain (such as a wide index ladder) in the join.
+latest fetch counts and only its nearest expiry.  One chain is one day's listing
+of one underlying, bounded by the contracts listed that day, so a wide index
+ladder is a large group but never a share of the whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import rules
@@ -22,17 +22,18 @@ CHAIN_COLUMNS = ("ticker", "snapshot_date", "contract_symbol", "expiry", "side",
 def nearest_expiry_chain(contracts: DataFrame) -> DataFrame:
     """Contracts of the nearest expiry in the latest fetch of each chain, both sides.
 
-    Identical rows count once; NaN and NULL values are kept as they are.
+    Identical rows count once; NaN and NULL values are kept as they are.  The
+    contracts are shuffled once, by chain; the latest-fetch and nearest-expiry
+    picks, the de-duplication and the per-chain aggregates downstream all reuse
+    that partitioning.
     """
-    epoch_days = F.datediff(F.col("expiry"), F.lit("1970-01-01").cast("date"))
-    pick = (contracts.groupBy(*CHAIN_KEYS)
-            .agg(F.max(F.struct(F.col("fetched_at").alias("fetched_at"),
-                                (-epoch_days).alias("neg_expiry"))).alias("p"))
-            .select(*CHAIN_KEYS, F.col("p.fetched_at").alias("fetched_at"),
-                    F.date_add(F.lit("1970-01-01").cast("date"), -F.col("p.neg_expiry"))
-                    .alias("expiry")))
-    chosen = contracts.join(pick, [*CHAIN_KEYS, "fetched_at", "expiry"], "left_semi")
-    return chosen.select(*CHAIN_COLUMNS, "fetched_at").dropDuplicates().select(*CHAIN_COLUMNS)
+    chain = Window.partitionBy(*CHAIN_KEYS)
+    latest = (contracts.select(*CHAIN_COLUMNS, "fetched_at")
+              .withColumn("_latest", F.max("fetched_at").over(chain))
+              .where(F.col("fetched_at") == F.col("_latest")))
+    nearest = (latest.withColumn("_nearest", F.min("expiry").over(chain))
+               .where(F.col("expiry") == F.col("_nearest")))
+    return nearest.select(*CHAIN_COLUMNS, "fetched_at").dropDuplicates().select(*CHAIN_COLUMNS)
 
 
 def chain_stats(chain: DataFrame) -> DataFrame:

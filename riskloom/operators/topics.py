@@ -181,10 +181,16 @@ def news_events(records: DataFrame) -> DataFrame:
 
 def rejects(records: DataFrame) -> DataFrame:
     """Every record of either topic that fails validation, raw text kept for replay."""
+    return rejects_from(bar_events(records), news_events(records))
+
+
+def rejects_from(bar_ev: DataFrame | None, news_ev: DataFrame) -> DataFrame:
+    """Rejects from already validated events (``bar_ev`` may be None for news only)."""
     cols = [*RECORD_COLUMNS, "reject_reason"]
-    bad_bars = bar_events(records).where(F.col("reject_reason").isNotNull()).select(*cols)
-    bad_news = news_events(records).where(F.col("reject_reason").isNotNull()).select(*cols)
-    return bad_bars.unionByName(bad_news)
+    out = news_ev.where(F.col("reject_reason").isNotNull()).select(*cols)
+    if bar_ev is not None:
+        out = bar_ev.where(F.col("reject_reason").isNotNull()).select(*cols).unionByName(out)
+    return out
 
 
 # --------------------------------------------------------------------------- bronze rows
@@ -207,7 +213,12 @@ BRONZE_NEWS_COLUMNS = ("news_id", "url", "ticker", "title", "description", "sour
 
 def bronze_bar_rows(records: DataFrame) -> DataFrame:
     """First valid arrival per exact (ticker, date); later replays and corrections ignored."""
-    valid = (bar_events(records).where(F.col("reject_reason").isNull())
+    return bronze_bars_from(bar_events(records))
+
+
+def bronze_bars_from(bar_ev: DataFrame) -> DataFrame:
+    """Bronze bar rows from already validated market-data events."""
+    valid = (bar_ev.where(F.col("reject_reason").isNull())
              .withColumnRenamed("trade_date", "date"))
     rows = _first_arrival(valid, ["ticker", "date"],
                           ["open", "high", "low", "close", "volume", "ingested_at"])
@@ -221,7 +232,12 @@ def news_id(url: Column) -> Column:
 
 def bronze_news_rows(records: DataFrame) -> DataFrame:
     """First valid arrival per exact url, whichever ticker it came under."""
-    valid = news_events(records).where(F.col("reject_reason").isNull())
+    return bronze_news_from(news_events(records))
+
+
+def bronze_news_from(news_ev: DataFrame) -> DataFrame:
+    """Bronze news rows from already validated news events."""
+    valid = news_ev.where(F.col("reject_reason").isNull())
     rows = _first_arrival(valid, ["url"], ["ticker", "title", "description", "source",
                                            "author", "published_at", "ingested_at"])
     return rows.withColumn("news_id", news_id(F.col("url"))).select(*BRONZE_NEWS_COLUMNS)

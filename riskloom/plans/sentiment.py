@@ -14,13 +14,13 @@ from riskloom.operators import sentiment as sent
 from riskloom.operators import topics
 from riskloom.session import run_folder
 from riskloom.sources import keyed_table
-from riskloom.sources.tables import ARTICLE_LOGITS, TOPIC_MESSAGES, read_table
+from riskloom.sources.tables import ARTICLE_LOGITS, TOPIC_MESSAGES, read_table, spread_for_parsing
 
 SCORING_BATCH_SIZE = 32
 
 
 def load_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topics.bronze_news_rows(read_table(spark, data_dir, TOPIC_MESSAGES))
+    return topics.bronze_news_rows(spread_for_parsing(read_table(spark, data_dir, TOPIC_MESSAGES)))
 
 
 def load_logits(spark: SparkSession, data_dir: str) -> DataFrame:

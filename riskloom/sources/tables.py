@@ -26,3 +26,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table.  Jobs read timestamps as UTC, so the session zone is pinned."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing when the scan yields fewer splits.
+
+    A large landed dataset already arrives in many splits and is left alone; a
+    small or unsplittable file (one row group) would otherwise parse in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -41,10 +41,16 @@ RECORD_COLUMNS = ("topic", "partition", "offset", "ts", "value")
 # --------------------------------------------------------------------------- parsing
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """Adds ``_m``: the record as map<string, variant>, NULL unless one complete object."""
+    """Adds ``_m``: the record as map<string, variant>, NULL unless one complete object.
+
+    The map comes out of a one-element ``explode``.  A filter on anything derived
+    from it (such as ``reject_reason IS NULL``) then stays above the generator:
+    otherwise Catalyst would push it below the parse and copy ``from_json`` into
+    the predicate once per field reference.
+    """
     parsed = F.from_json(F.col("value"), "map<string,variant>")
     complete = F.rtrim(F.col("value")).endswith("}")
-    return records.withColumn("_m", F.when(complete, parsed))
+    return records.select("*", F.explode(F.array(F.when(complete, parsed))).alias("_m"))
 
 
 def _field(name: str) -> Column:
@@ -286,7 +292,8 @@ def news_article_rows(responses: DataFrame) -> DataFrame:
     fetch_id, fetched_at, position (1-based), ticker (the searched symbol) and
     the article fields; description '' and author 'Unknown' when null or empty.
     """
-    body = F.from_json(F.col("body"), NEWS_BODY_SCHEMA)
+    # One-element explode: keeps the status filter from re-parsing the body (see with_fields).
+    body = F.explode(F.array(F.from_json(F.col("body"), NEWS_BODY_SCHEMA)))
     ok = responses.select("fetch_id", "ticker", "fetched_at", body.alias("b")).where(
         F.col("b.status") == "ok")
     arts = ok.select("fetch_id", "ticker", "fetched_at",

@@ -2,8 +2,7 @@
 
 A (ticker, trade_date) may be pulled several times; the latest pull is the
 vendor's current answer, ties going to the larger close.  The pick is a
-``max(struct(...))`` aggregate, so Spark combines partial maxima map-side before
-the shuffle instead of sorting every pull of a key.
+``max(struct(...))`` aggregate led by the ordering key.
 """
 
 from __future__ import annotations
@@ -46,7 +45,10 @@ def valid_bars(quotes: DataFrame) -> DataFrame:
     ok = is_present("volume")
     for c in PRICE_COLUMNS:
         ok = ok & is_present(c)
-    picked = latest_pull(quotes.where(ok))
+    # Hash by ticker before the pick: a key is pulled about once, so combining
+    # map-side saves little, and the per-ticker windows and the smoothing pass
+    # downstream then reuse this one shuffle.
+    picked = latest_pull(quotes.where(ok).repartition("ticker"))
     return picked.select(
         "ticker", F.col("trade_date").alias("date"),
         *PRICE_COLUMNS, F.col("volume").cast("bigint").alias("volume"))

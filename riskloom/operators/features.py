@@ -35,7 +35,7 @@ CLIP_HIGH = 10.0
 def history_bars(price_history: DataFrame) -> DataFrame:
     """Exported history as bars: rows with close, high and low; largest close per key."""
     rows = price_history.where(F.col("close").isNotNull() & F.col("high").isNotNull()
-                               & F.col("low").isNotNull())
+                               & F.col("low").isNotNull()).repartition("ticker")
     pick = F.max(F.struct("close", "high", "low", "open", "volume")).alias("w")
     return rows.groupBy("ticker", "date").agg(pick).select(
         "ticker", "date", *[F.col(f"w.{c}").alias(c) for c in ("open", "high", "low", "close",

@@ -6,8 +6,8 @@ Frames count bars, not calendar days: row n is a ticker's n-th bar by date.
   over ``Window.partitionBy('ticker').orderBy('date')``; they share one shuffle
   by ticker and one sort.
 * RSI, MACD and ATR are recursive exponential smoothers.  An EMA is not a window
-  aggregate, so they run as one ``groupBy('ticker').applyInPandas`` pass that
-  reuses the same hash partitioning by ticker.  A group is one ticker's
+  aggregate, so they run as one ``groupBy('ticker').applyInPandas`` pass after
+  the windows, reusing their hash partitioning by ticker.  A group is one ticker's
   deduplicated daily bars, at most one row per trading day (about 260 a year),
   so a group stays small however many tickers or pulls the input holds.
 """
@@ -43,9 +43,6 @@ INDICATOR_COLUMNS = (
     "bb_position", "atr", "volatility_20d", "returns_1d", "returns_5d",
 )
 
-SMOOTHED_SCHEMA = ("ticker string, date date, close double, rsi_14 double, macd double, "
-                   "macd_signal double, macd_diff double, atr double")
-
 
 def with_returns(bars: DataFrame) -> DataFrame:
     """Adds returns_1d and returns_5d: close over the close 1 and 5 bars back, minus 1.
@@ -129,29 +126,42 @@ def _smooth_one_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
     else:
         atr = nan.copy()
 
-    return pd.DataFrame({
-        "ticker": pdf["ticker"], "date": pdf["date"], "close": close,
-        "rsi_14": rsi, "macd": macd, "macd_signal": signal, "macd_diff": diff, "atr": atr,
-    })
+    return pdf.assign(rsi_14=rsi, macd=macd, macd_signal=signal, macd_diff=diff, atr=atr)
+
 
+SMOOTHED_COLUMNS = ("rsi_14", "macd", "macd_signal", "macd_diff", "atr")
 
-def smoothed_indicators(bars: DataFrame) -> DataFrame:
+
+def smoothed_indicators(bars: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """rsi_14, macd, macd_signal, macd_diff and atr per bar, one pass per ticker.
 
-    Input: ticker, date, close, high, low.  Output: ticker, date, close and the
-    five smoothed columns, NULL (never NaN) where not defined.
+    Input: ticker, date, close, high, low and the ``carry`` columns (double), which
+    pass through unchanged.  Output: those columns plus the five smoothed ones,
+    NULL (never NaN) where not defined.  The pass groups by the same ``ticker``
+    column it receives, so input already partitioned by ticker is not reshuffled.
     """
-    out = (bars.select("ticker", "date", "close", "high", "low")
-           .groupBy("ticker").applyInPandas(_smooth_one_ticker, SMOOTHED_SCHEMA))
-    for c in ("rsi_14", "macd", "macd_signal", "macd_diff", "atr"):
-        out = out.withColumn(c, nan_to_null(c))
-    return out
+    cols = ["ticker", "date", "close", "high", "low", *carry]
+    schema = ("ticker string, date date, close double, high double, low double, "
+              + "".join(f"{c} double, " for c in carry)
+              + ", ".join(f"{c} double" for c in SMOOTHED_COLUMNS))
+    out = bars.select(*cols).groupBy("ticker").applyInPandas(_smooth_one_ticker, schema)
+    return out.select(*cols, *[nan_to_null(c).alias(c) for c in SMOOTHED_COLUMNS])
+
+
+WINDOW_COLUMNS = ("returns_1d", "returns_5d", "bb_high", "bb_mid", "bb_low", "bb_position",
+                  "volatility_20d")
 
 
 def technical_indicators(bars: DataFrame) -> DataFrame:
-    """All twelve indicators per bar: one shuffle by ticker, windows plus one pandas pass."""
-    smoothed = smoothed_indicators(bars)
-    out = with_volatility(with_bollinger(with_returns(smoothed)))
+    """All twelve indicators per bar.
+
+    The native windows run first, then the smoothing pass carries their columns
+    through; both group by ticker, so with bars already hashed by ticker the whole
+    computation needs no further shuffle.
+    """
+    windowed = with_volatility(with_bollinger(with_returns(
+        bars.select("ticker", "date", "close", "high", "low"))))
+    out = smoothed_indicators(windowed, carry=WINDOW_COLUMNS)
     return out.select("ticker", "date", *INDICATOR_COLUMNS)
 
 

@@ -8,6 +8,8 @@ of the feature plan before the model fits read it repeatedly.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -23,7 +25,7 @@ from riskloom.plans import macro as macro_plans
 from riskloom.plans import options as options_plans
 from riskloom.plans import sentiment as sentiment_plans
 from riskloom.plans.indicators import load_bars
-from riskloom.session import run_folder
+from riskloom.session import run_folder, shared_root
 from riskloom.sources import keyed_table
 from riskloom.sources.tables import MACRO_HISTORY, PRICE_HISTORY, read_table
 
@@ -31,6 +33,8 @@ SPLIT_CUTOFF = "2025-07-01"
 CV_FOLDS = 5
 CURVE_SIZES = (50, 100, 200, 300, 500)
 TRAINING_COLUMNS = ("ticker", "date", *feat.FEATURES, "var_95")
+REGISTRY_COLUMNS = ("model_version", "model_name", "training_date", "train_r2", "test_r2",
+                    "test_rmse", "test_mae", "num_features", "status")
 
 
 # --------------------------------------------------------------------------- feature table
@@ -113,60 +117,104 @@ def train_test_split(spark: SparkSession, data_dir: str, cutoff: str = SPLIT_CUT
 # --------------------------------------------------------------------------- model
 
 class TrainedModel:
-    """A fitted model saved under ``folder`` with its predictions and registry rows."""
+    """A registered model: its version, saved pipeline and the training rows it was fitted on."""
 
-    def __init__(self, spark: SparkSession, folder: str, version: str, training: DataFrame):
-        self.spark, self.folder, self.version, self.training = spark, folder, version, training
+    def __init__(self, spark: SparkSession, registry: str, version: str, training: DataFrame):
+        self.spark, self.registry, self.version, self.training = spark, registry, version, training
 
     @property
     def model_path(self) -> str:
-        return f"{self.folder}/model"
+        return f"{self.registry}/models/{self.version}"
 
     def load(self) -> PipelineModel:
         return PipelineModel.load(self.model_path)
 
 
-def train_and_register(spark: SparkSession, training: DataFrame, folder: str,
-                       cutoff: str = SPLIT_CUTOFF, **overrides) -> TrainedModel:
-    """Fit on the train split, save the model, predictions, registry and top features."""
+def model_registry(spark: SparkSession) -> str:
+    """The registry folder: saved models, metadata, top features and training fingerprints."""
+    return f"{shared_root(spark)}/riskloom/var_model_registry"
+
+
+def training_fingerprint(training: DataFrame, settings: dict) -> str:
+    """Row count, an order-independent hash of every training cell, and the fit settings.
+
+    Two training sets with the same fingerprint hold the same rows, so a model
+    fitted on one is the model of the other.
+    """
+    r = training.select(*TRAINING_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*TRAINING_COLUMNS).cast("decimal(38,0)")).alias("h")).first()
+    spec = json.dumps({"features": list(feat.FEATURES), **settings}, sort_keys=True)
+    return f"{r['n']}:{r['h']}:{hashlib.sha256(spec.encode()).hexdigest()[:16]}"
+
+
+def find_registered(spark: SparkSession, registry: str, fingerprint: str) -> str | None:
+    """The newest registered model version fitted on rows with this fingerprint."""
+    sources = keyed_table.read_if_exists(spark, f"{registry}/model_sources")
+    if sources is None:
+        return None
+    hit = (sources.where(F.col("fingerprint") == fingerprint)
+           .orderBy(F.col("registered_at").desc()).select("model_version").limit(1).collect())
+    return hit[0]["model_version"] if hit else None
+
+
+def train_and_register(spark: SparkSession, training: DataFrame, cutoff: str = SPLIT_CUTOFF,
+                       reuse: bool = False, **overrides) -> TrainedModel:
+    """Fit on the train split, save the model, predictions, registry and top features.
+
+    With ``reuse=True`` a model already registered for the same training rows and
+    settings is returned instead of fitting again.
+    """
+    registry = model_registry(spark)
+    settings = {**mdl.GBT_SETTINGS, **overrides, "cutoff": cutoff}
+    fingerprint = training_fingerprint(training, settings)
+    if reuse:
+        version = find_registered(spark, registry, fingerprint)
+        if version is not None:
+            return TrainedModel(spark, registry, version, training)
     version = "v" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + uuid.uuid4().hex[:6]
+    trained = TrainedModel(spark, registry, version, training)
     rows = split_rows(training, cutoff)
     model = mdl.fit(rows.where(F.col("split") == "train"), feat.FEATURES, **overrides)
-    model.write().save(f"{folder}/model")
-    spark.createDataFrame([(f,) for f in feat.FEATURES], "feature_name string").coalesce(1) \
-        .write.mode("errorifexists").json(f"{folder}/model_features")
-    preds_path = f"{folder}/predictions"
+    model.write().save(trained.model_path)
+    preds_path = f"{registry}/predictions/{version}"
     (model.transform(rows).select("ticker", "date", "split", "var_95", "prediction")
      .write.mode("errorifexists").parquet(preds_path))
     m = mdl.metrics(spark.read.parquet(preds_path), by=["split"])
     wide = m.groupBy().pivot("split", ["train", "test"]).agg(
         F.first("r2").alias("r2"), F.first("rmse").alias("rmse"), F.first("mae").alias("mae"))
-    registry = wide.select(
+    registry_row = wide.select(
         F.lit(version).alias("model_version"), F.lit(mdl.MODEL_NAME).alias("model_name"),
         F.current_date().alias("training_date"),
         F.col("train_r2"), F.col("test_r2"),
         F.col("test_rmse"), F.col("test_mae"),
         F.lit(len(feat.FEATURES)).cast("int").alias("num_features"),
         F.lit("deployed").alias("status"))
-    keyed_table.insert_if_absent(spark, registry, f"{folder}/gold_model_metadata", ["model_version"])
-    top = mdl.rank_features(mdl.split_counts(spark, f"{folder}/model", feat.FEATURES),
+    keyed_table.insert_if_absent(spark, registry_row, f"{registry}/gold_model_metadata",
+                                 ["model_version"])
+    top = mdl.rank_features(mdl.split_counts(spark, trained.model_path, feat.FEATURES),
                             mdl.REGISTRY_TOP).withColumn("model_version", F.lit(version))
-    keyed_table.insert_if_absent(spark, top, f"{folder}/gold_feature_importance",
+    keyed_table.insert_if_absent(spark, top, f"{registry}/gold_feature_importance",
                                  ["model_version", "feature_name"])
-    return TrainedModel(spark, folder, version, training)
+    # Registered last: a model is only found for reuse once everything above is written.
+    source = spark.createDataFrame(
+        [(version, fingerprint, ",".join(feat.FEATURES))],
+        "model_version string, fingerprint string, features string").withColumn(
+        "registered_at", F.current_timestamp())
+    keyed_table.insert_if_absent(spark, source, f"{registry}/model_sources", ["model_version"])
+    return trained
 
 
 def train_var_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, evaluate, save and register the VaR model; return its registry row."""
-    folder = run_folder(spark, "var_model")
-    trained = train_and_register(spark, load_training_set(spark, data_dir), folder)
-    return spark.read.parquet(f"{trained.folder}/gold_model_metadata")
+    """Fit, evaluate, save and register a new VaR model version; return its registry row."""
+    trained = train_and_register(spark, load_training_set(spark, data_dir))
+    meta = spark.read.parquet(f"{trained.registry}/gold_model_metadata")
+    return meta.where(F.col("model_version") == trained.version).select(*REGISTRY_COLUMNS)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split counts per feature across the fitted model's trees, ranked."""
-    trained = train_and_register(spark, load_training_set(spark, data_dir),
-                                 run_folder(spark, "var_model"))
+    trained = train_and_register(spark, load_training_set(spark, data_dir), reuse=True)
     return mdl.rank_features(mdl.split_counts(spark, trained.model_path, feat.FEATURES))
 
 
@@ -184,8 +232,7 @@ def all_rows_r2(trained: TrainedModel) -> DataFrame:
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """R² over every row of the training set from the reloaded saved model."""
-    trained = train_and_register(spark, load_training_set(spark, data_dir),
-                                 run_folder(spark, "var_model"))
+    trained = train_and_register(spark, load_training_set(spark, data_dir), reuse=True)
     return all_rows_r2(trained)
 
 
@@ -245,10 +292,11 @@ def check_overfitting(spark: SparkSession, data_dir: str) -> DataFrame:
     The learning curve is written next to the model.
     """
     training = load_training_set(spark, data_dir)
-    trained = train_and_register(spark, training, run_folder(spark, "var_model"))
+    trained = train_and_register(spark, training, reuse=True)
     all_rows = all_rows_r2(trained).first()["r2"]
     cv = cross_validated(spark, training)
-    curve(spark, training).write.mode("errorifexists").parquet(f"{trained.folder}/learning_curve")
+    curve(spark, training).write.mode("errorifexists").parquet(
+        f"{run_folder(spark, 'overfitting_audit')}/learning_curve")
     summary = mdl.fold_summary(cv).first()
     return spark.createDataFrame(
         [(all_rows, summary["mean_r2"], summary["std_r2"])],

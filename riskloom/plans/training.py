@@ -11,6 +11,7 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -241,19 +242,29 @@ def ordered_rows(training: DataFrame) -> DataFrame:
     return global_position(training, "ticker", F.col("ticker").asc(), [F.col("date").asc()])
 
 
+def _concurrently(tasks, parallelism: int):
+    """Run independent fits from driver threads, as MLlib's CrossValidator does.
+
+    Each fit is a sequence of Spark jobs; running several at once keeps the
+    cluster busy between one fit's small per-tree jobs.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def cross_validated(spark: SparkSession, training: DataFrame, folds: int = CV_FOLDS,
-                    **overrides) -> DataFrame:
+                    parallelism: int = CV_FOLDS, **overrides) -> DataFrame:
     """R² of the model on each of ``folds`` contiguous folds, fitted on the others."""
     n = training.count()
     placed = feat.contiguous_folds(ordered_rows(training), n, folds).persist()
     try:
-        results = []
-        for k in range(1, folds + 1):
-            train = placed.where(F.col("fold") != k)
-            test = placed.where(F.col("fold") == k)
-            model = mdl.fit(train, feat.FEATURES, **overrides)
-            r = mdl.metrics(model.transform(test)).first()
-            results.append((k, n - int(r["n"]), int(r["n"]), r["r2"]))
+        def fold_task(k):
+            def run():
+                model = mdl.fit(placed.where(F.col("fold") != k), feat.FEATURES, **overrides)
+                r = mdl.metrics(model.transform(placed.where(F.col("fold") == k))).first()
+                return (k, n - int(r["n"]), int(r["n"]), r["r2"])
+            return run
+        results = _concurrently([fold_task(k) for k in range(1, folds + 1)], parallelism)
     finally:
         placed.unpersist()
     return spark.createDataFrame(results, "fold int, n_train bigint, n_test bigint, r2 double")
@@ -264,18 +275,20 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validated(spark, load_training_set(spark, data_dir))
 
 
-def curve(spark: SparkSession, training: DataFrame, sizes=CURVE_SIZES) -> DataFrame:
+def curve(spark: SparkSession, training: DataFrame, sizes=CURVE_SIZES,
+          parallelism: int = len(CURVE_SIZES)) -> DataFrame:
     """In-sample R² of a 50-tree model fitted on the first ``size`` rows, per size."""
     placed = ordered_rows(training).persist()
     try:
         n = placed.count()
-        results = []
-        for size in sizes:
-            if size > n:
-                continue
-            rows = placed.where(F.col("position") <= size)
-            model = mdl.fit(rows, feat.FEATURES, maxIter=mdl.CURVE_TREES)
-            results.append((int(size), mdl.metrics(model.transform(rows)).first()["r2"]))
+
+        def size_task(size):
+            def run():
+                rows = placed.where(F.col("position") <= size)
+                model = mdl.fit(rows, feat.FEATURES, maxIter=mdl.CURVE_TREES)
+                return (int(size), mdl.metrics(model.transform(rows)).first()["r2"])
+            return run
+        results = _concurrently([size_task(s) for s in sizes if s <= n], parallelism)
     finally:
         placed.unpersist()
     return spark.createDataFrame(results, "size int, r2 double")

@@ -23,7 +23,7 @@ YIELD_LOOKBACK_OBS = 10
 VIX_MAX_AGE_DAYS = 30
 
 # A yield value is a plain decimal number; '.', '' and other text are missing.
-_DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 
 
 def weekday_calendar(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
@@ -40,20 +40,36 @@ def _day_range(start: Column, stop_exclusive: Column) -> Column:
     return F.when(last >= start, F.sequence(start, last)).otherwise(F.array().cast("array<date>"))
 
 
+def with_next_date(series: DataFrame) -> DataFrame:
+    """Adds ``_next``: the series' next date after each row's date (NULL for the last).
+
+    Rows are ordered within their year (a window partitioned by year); a row that
+    is last in its year takes the first date of the next year holding data, from a
+    table with one row per year, the only part ordered as a whole.
+    """
+    yearly = series.withColumn("_year", F.year("date"))
+    in_year = F.lead("date").over(Window.partitionBy("_year").orderBy("date"))
+    firsts = yearly.groupBy("_year").agg(F.min("date").alias("_first"))
+    later = Window.orderBy("_year").rowsBetween(1, Window.unboundedFollowing)
+    following = firsts.select("_year", F.min("_first").over(later).alias("_after"))
+    return (yearly.withColumn("_next", in_year)
+            .join(F.broadcast(following), "_year")
+            .withColumn("_next", F.coalesce("_next", "_after"))
+            .drop("_year", "_after"))
+
+
 def asof_expand(series: DataFrame, value_cols: list[str], calendar_end: Column,
                 max_age_days: int | None = None) -> DataFrame:
     """Expand a (date, values...) series to (day, values...) for every day it is current.
 
     A row is current from its date until the next row's date, until the calendar
     end, and (if given) for at most ``max_age_days`` days.  ``series`` must hold
-    one row per date; it is small (one row per calendar day), so ordering it
-    whole is cheap.
+    one row per date.
     """
-    nxt = F.lead("date").over(Window.orderBy("date"))
-    stop = F.least(F.coalesce(nxt, calendar_end), calendar_end)
+    stop = F.least(F.coalesce(F.col("_next"), calendar_end), calendar_end)
     if max_age_days is not None:
         stop = F.least(stop, F.date_add("date", max_age_days))
-    return (series.withColumn("_stop", stop)
+    return (with_next_date(series).withColumn("_stop", stop)
             .select(F.explode(_day_range(F.col("date"), F.col("_stop"))).alias("day"), *value_cols))
 
 
@@ -91,7 +107,7 @@ def point_in_time_yields(observations: DataFrame, calendar: DataFrame,
                F.max("_exists").over(ten_newer)).alias("_gone"))
     spans = versions.join(horizon, ["series_id", "obs_date"])
     stop = F.least(F.coalesce("_to", end_excl), F.coalesce("_gone", end_excl), end_excl)
-    parsed = F.when(F.col("value").rlike(_DECIMAL_TEXT), F.trim("value").cast("double"))
+    parsed = F.when(F.col("value").rlike(DECIMAL_TEXT), F.trim("value").cast("double"))
     daily = spans.select(
         "series_id", "obs_date", parsed.alias("num"),
         F.explode(_day_range(F.col("_from"), stop)).alias("date"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import rules
@@ -175,3 +175,26 @@ SELECT date, vix, slope AS yield_curve_slope, slope < 0 AS inverted, regime AS m
        stored_regime
 FROM r
 """
+
+
+def yield_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treasury observations whose published value changed after first publication.
+
+    One row per revision: series, observation date, the value before and after,
+    the change where both parse as numbers, and how many days after the
+    observation date the revision was published.
+    """
+    obs = (read_table(spark, data_dir, YIELD_OBSERVATIONS)
+           .dropDuplicates(["series_id", "obs_date", "realtime_start"]))
+    by_version = Window.partitionBy("series_id", "obs_date").orderBy("realtime_start")
+    prior = F.lag("value").over(by_version)
+    out = obs.select("series_id", "obs_date", "realtime_start", prior.alias("previous_value"),
+                     F.col("value").alias("revised_value"))
+    def as_num(c: str):
+        return F.when(F.col(c).rlike(mac.DECIMAL_TEXT), F.trim(c).cast("double"))
+
+    return (out.where(F.col("previous_value").isNotNull()
+                      & (F.col("previous_value") != F.col("revised_value")))
+            .select("series_id", "obs_date", "previous_value", "revised_value",
+                    (as_num("revised_value") - as_num("previous_value")).alias("change"),
+                    F.datediff("realtime_start", "obs_date").alias("days_after")))

@@ -101,11 +101,24 @@ def join_features(technical: DataFrame, sentiment: DataFrame, macro: DataFrame,
     return out.select("ticker", "date", *FEATURES)
 
 
-def forward_fill(df: DataFrame, cols, partition: str = "ticker", order: str = "date") -> DataFrame:
-    """Each NULL takes the latest earlier non-null value of the same ticker."""
+def forward_fill(df: DataFrame, cols, partition: str = "ticker", order: str = "date",
+                 backfill: bool = False) -> DataFrame:
+    """Each NULL takes the latest earlier non-null value of the same ticker.
+
+    With ``backfill=True``, NULLs still left (before a ticker's first value) then
+    take the earliest later value.  That copies future values backwards, so it
+    is for inspection only, never for training rows.  Both passes use running
+    frames (the backward one over descending dates), so each is linear.
+    """
     w = Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else F.col(c)
-                       for c in df.columns])
+    out = df.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else F.col(c)
+                      for c in df.columns])
+    if backfill:
+        back = (Window.partitionBy(partition).orderBy(F.col(order).desc())
+                .rowsBetween(Window.unboundedPreceding, 0))
+        out = out.select(*[F.last(c, ignorenulls=True).over(back).alias(c) if c in cols
+                           else F.col(c) for c in out.columns])
+    return out
 
 
 def with_label(joined: DataFrame) -> DataFrame:
@@ -155,6 +168,19 @@ def date_split(rows: DataFrame, cutoff: str) -> DataFrame:
     return rows.withColumn("split", split).where(F.col("split").isNotNull())
 
 
+def random_split(rows: DataFrame, test_fraction: float = 0.2, seed: int = 42,
+                 keys=("ticker", "date")) -> DataFrame:
+    """Adds split: a seeded pseudo-random 'train'/'test' split by a hash of the row key.
+
+    The same row always lands on the same side, whatever the partitioning.  Rows
+    of one period land on both sides, so labels can overlap in time; the
+    date cut-off of ``date_split`` is the split for time-series evaluation.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(10_000))
+    return rows.withColumn(
+        "split", F.when(bucket < int(round(test_fraction * 10_000)), "test").otherwise("train"))
+
+
 def contiguous_folds(positioned: DataFrame, n, k: int = 5, position: str = "position",
                      name: str = "fold") -> DataFrame:
     """Adds a 1-based fold: k contiguous blocks, the first n mod k one row larger.

@@ -131,3 +131,17 @@ def test_planted_signal_and_saved_model(spark, scratch):
     again = PipelineModel.load(path).transform(df).select("prediction").toPandas()
     before = model.transform(df).select("prediction").toPandas()
     assert np.allclose(again.prediction, before.prediction, rtol=0, atol=0)
+
+
+def test_backfill_option_and_random_split(spark):
+    rows = [("A", dt.date(2024, 1, d), x) for d, x in ((1, None), (2, None), (3, 4.0), (4, None))]
+    df = spark.createDataFrame(rows, "ticker string, date date, x double")
+    filled = {r.date.day: r.x for r in feat.forward_fill(df, {"x"}, backfill=True).collect()}
+    assert filled == {1: 4.0, 2: 4.0, 3: 4.0, 4: 4.0}
+    many = spark.range(20000).select(F.lit("T").alias("ticker"),
+                                     F.date_add(F.lit(dt.date(2000, 1, 1)), F.col("id").cast("int")).alias("date"))
+    a = feat.random_split(many).groupBy("split").count().collect()
+    share = {r.split: r["count"] for r in a}["test"] / 20000
+    assert 0.18 < share < 0.22
+    b = feat.random_split(many.repartition(7))
+    assert b.join(feat.random_split(many), ["ticker", "date", "split"]).count() == 20000

@@ -1,12 +1,10 @@
 """Macro snapshots and option positioning against brute-force references and boundary cases."""
 
 import datetime as dt
-import math
 import re
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.functions import rules
 from riskloom.operators import macro as mac

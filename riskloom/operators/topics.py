@@ -213,6 +213,14 @@ def _first_arrival(valid: DataFrame, keys: list[str], payload: list[str]) -> Dat
 
 
 BRONZE_BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "ingested_at")
+# Declared schemas of the bronze tables and the rejects table (bars are partitioned by month).
+BRONZE_BAR_SCHEMA = ("ticker string, date date, open double, high double, low double, "
+                     "close double, volume bigint, ingested_at timestamp_ntz, month_key int")
+BRONZE_NEWS_SCHEMA = ("news_id bigint, url string, ticker string, title string, "
+                      "description string, source string, author string, "
+                      "published_at timestamp_ntz, ingested_at timestamp_ntz")
+REJECT_SCHEMA = ("topic string, partition int, offset bigint, ts timestamp, value string, "
+                 "reject_reason string")
 BRONZE_NEWS_COLUMNS = ("news_id", "url", "ticker", "title", "description", "source", "author",
                        "published_at", "ingested_at")
 

@@ -41,16 +41,48 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None when it has no folder or no data files yet."""
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The stored table, or None when it has no folder (or, without ``schema``, no data yet).
+
+    With the table's declared ``schema`` an empty declared table reads as empty.
+    """
     if not table_exists(spark, path):
         return None
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    if not _has_data_file(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def _has_data_file(spark: SparkSession, path: str) -> bool:
+    """Whether the table holds a visible data file; the listing stops at the first one."""
+    fs, jpath = _fs_and_path(spark, path)
+    root = jpath.toUri().getPath().rstrip("/")
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        rel = files.next().getPath().toUri().getPath()[len(root):]
+        if not any(part.startswith(("_", ".")) for part in rel.split("/") if part):
+            return True
+    return False
+
+
+def declare(spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
+    """Create the table folder with its schema if it is absent (CREATE TABLE IF NOT EXISTS).
+
+    ``schema`` includes the partition column when ``partition_by`` is given.
+    """
+    if table_exists(spark, path):
+        return
+    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same call."""
     fs, jpath = _fs_and_path(spark, path)

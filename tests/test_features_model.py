@@ -15,6 +15,7 @@ from riskloom.operators.ordering import global_position
 
 
 def _joined(spark, seed=1, tickers=("A", "B"), days=40, holes=0.3):
+    # Random feature rows made up for the test, with holes.
     rng = np.random.default_rng(seed)
     rows = []
     for t in tickers:

@@ -115,6 +115,7 @@ def test_gamma_levels(spark, g, level):
 
 
 def _chain(spark, rows):
+    # A one-chain snapshot made up for the test.
     base = dt.datetime(2025, 7, 1, 16)
     data = [("T", dt.date(2025, 7, 1), f"C{i}", dt.date(2025, 7, 4), side, 10.0, 1.0, vol, 1.0, iv, base)
             for i, (side, vol, iv) in enumerate(rows)]

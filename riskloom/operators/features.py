@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import rules
-from riskloom.functions.columns import clamp
+from riskloom.functions.columns import clamp, is_present
 from riskloom.operators import indicators as ind
-from riskloom.operators.bars import by_ticker
+from riskloom.operators.bars import by_ticker, latest_pull
 
 TECHNICAL_FEATURES = ("rsi_14", "macd", "macd_signal", "macd_diff", "bb_position", "atr",
                       "volatility_20d", "returns_1d", "returns_5d")
@@ -32,6 +32,32 @@ CLIP_LOW = -10.0
 CLIP_HIGH = 10.0
 
 
+def sourced_bars(quotes: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Bars of both sources, tagged 'table' (landed quotes) and 'history' (the export).
+
+    Quotes follow the bar rules (all prices and volume present, latest valid pull
+    per day, ties to the larger close); history rows need close, high and low, and
+    the largest close wins among repeats of a day.  Both are hashed by ticker
+    once, so the picks, the indicator windows and the smoothing pass of both
+    sources share that shuffle.
+    """
+    ok = is_present("volume")
+    for c in ("open", "high", "low", "close"):
+        ok = ok & is_present(c)
+    table = quotes.where(ok).select(
+        "ticker", "trade_date", "open", "high", "low", "close", "volume", "pulled_at",
+        F.lit("table").alias("source"))
+    history = price_history.where(
+        F.col("close").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull()
+    ).select("ticker", F.col("date").alias("trade_date"), "open", "high", "low", "close",
+             F.col("volume").cast("double").alias("volume"),
+             F.lit(None).cast("timestamp").alias("pulled_at"), F.lit("history").alias("source"))
+    both = table.unionByName(history).repartition("ticker")
+    picked = latest_pull(both, keys=("ticker", "source", "trade_date"))
+    return picked.select("ticker", "source", F.col("trade_date").alias("date"),
+                         "open", "high", "low", "close")
+
+
 def history_bars(price_history: DataFrame) -> DataFrame:
     """Exported history as bars: rows with close, high and low; largest close per key."""
     rows = price_history.where(F.col("close").isNotNull() & F.col("high").isNotNull()
@@ -67,6 +93,19 @@ def technical_union(history: DataFrame, table: DataFrame) -> DataFrame:
                         list(TECHNICAL_FEATURES))
 
 
+def technical_union_sourced(sourced: DataFrame) -> DataFrame:
+    """Indicators of ``sourced_bars`` (one series per ticker and source), history winning.
+
+    Adds ``source``; one row per (ticker, date) of either source.
+    """
+    ind_rows = ind.technical_indicators(sourced, keys=("ticker", "source"))
+    rank = F.when(F.col("source") == "history", 0).otherwise(1)
+    picked = ind_rows.groupBy("ticker", "date").agg(F.min(F.struct(
+        rank.alias("_rank"), F.col("source"), *[F.col(c) for c in TECHNICAL_FEATURES])).alias("_row"))
+    return picked.select("ticker", "date", "_row.source",
+                         *[F.col(f"_row.{c}").alias(c) for c in TECHNICAL_FEATURES])
+
+
 def macro_union(history: DataFrame, table: DataFrame) -> DataFrame:
     """History macro rows over computed rows per date, history winning.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import nan_to_null
@@ -44,12 +44,17 @@ INDICATOR_COLUMNS = (
 )
 
 
-def with_returns(bars: DataFrame) -> DataFrame:
+def _series(keys) -> Window:
+    return Window.partitionBy(*keys).orderBy("date")
+
+
+def with_returns(bars: DataFrame, keys=("ticker",)) -> DataFrame:
     """Adds returns_1d and returns_5d: close over the close 1 and 5 bars back, minus 1.
 
-    NULL on the first 1 / 5 bars and when the earlier close is 0.
+    NULL on the first 1 / 5 bars and when the earlier close is 0.  ``keys`` name
+    one series (a ticker, or a ticker and its source).
     """
-    w = by_ticker()
+    w = _series(keys)
     out = bars
     for k, name in ((1, "returns_1d"), (5, "returns_5d")):
         prev = F.lag("close", k).over(w)
@@ -57,9 +62,9 @@ def with_returns(bars: DataFrame) -> DataFrame:
     return out
 
 
-def with_bollinger(bars: DataFrame) -> DataFrame:
+def with_bollinger(bars: DataFrame, keys=("ticker",)) -> DataFrame:
     """Adds bb_mid, bb_high, bb_low, bb_position over the current and previous 19 bars."""
-    frame = by_ticker().rowsBetween(-(BB_PERIOD - 1), 0)
+    frame = _series(keys).rowsBetween(-(BB_PERIOD - 1), 0)
     full = F.count("close").over(frame) == BB_PERIOD
     mid = F.avg("close").over(frame)
     sd = F.stddev_pop("close").over(frame)
@@ -74,9 +79,9 @@ def with_bollinger(bars: DataFrame) -> DataFrame:
             .drop("_bb_sd"))
 
 
-def with_volatility(bars_with_returns: DataFrame) -> DataFrame:
+def with_volatility(bars_with_returns: DataFrame, keys=("ticker",)) -> DataFrame:
     """Adds volatility_20d: sample std of returns_1d when all 20 in the frame are present."""
-    frame = by_ticker().rowsBetween(-(VOL_PERIOD - 1), 0)
+    frame = _series(keys).rowsBetween(-(VOL_PERIOD - 1), 0)
     full = F.count("returns_1d").over(frame) == VOL_PERIOD
     return bars_with_returns.withColumn(
         "volatility_20d", F.when(full, F.stddev_samp("returns_1d").over(frame)))
@@ -132,7 +137,8 @@ def _smooth_one_ticker(pdf: pd.DataFrame) -> pd.DataFrame:
 SMOOTHED_COLUMNS = ("rsi_14", "macd", "macd_signal", "macd_diff", "atr")
 
 
-def smoothed_indicators(bars: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def smoothed_indicators(bars: DataFrame, carry: tuple[str, ...] = (),
+                        keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """rsi_14, macd, macd_signal, macd_diff and atr per bar, one pass per ticker.
 
     Input: ticker, date, close, high, low and the ``carry`` columns (double), which
@@ -140,11 +146,13 @@ def smoothed_indicators(bars: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     NULL (never NaN) where not defined.  The pass groups by the same ``ticker``
     column it receives, so input already partitioned by ticker is not reshuffled.
     """
-    cols = ["ticker", "date", "close", "high", "low", *carry]
-    schema = ("ticker string, date date, close double, high double, low double, "
+    extra = [k for k in keys if k != "ticker"]
+    cols = ["ticker", *extra, "date", "close", "high", "low", *carry]
+    schema = ("ticker string, " + "".join(f"{k} string, " for k in extra)
+              + "date date, close double, high double, low double, "
               + "".join(f"{c} double, " for c in carry)
               + ", ".join(f"{c} double" for c in SMOOTHED_COLUMNS))
-    out = bars.select(*cols).groupBy("ticker").applyInPandas(_smooth_one_ticker, schema)
+    out = bars.select(*cols).groupBy(*keys).applyInPandas(_smooth_one_ticker, schema)
     return out.select(*cols, *[nan_to_null(c).alias(c) for c in SMOOTHED_COLUMNS])
 
 
@@ -152,17 +160,18 @@ WINDOW_COLUMNS = ("returns_1d", "returns_5d", "bb_high", "bb_mid", "bb_low", "bb
                   "volatility_20d")
 
 
-def technical_indicators(bars: DataFrame) -> DataFrame:
-    """All twelve indicators per bar.
+def technical_indicators(bars: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
+    """All twelve indicators per bar of each series named by ``keys``.
 
     The native windows run first, then the smoothing pass carries their columns
-    through; both group by ticker, so with bars already hashed by ticker the whole
-    computation needs no further shuffle.
+    through; both group by the series keys, so with bars already hashed by ticker
+    the whole computation needs no further shuffle.
     """
-    windowed = with_volatility(with_bollinger(with_returns(
-        bars.select("ticker", "date", "close", "high", "low"))))
-    out = smoothed_indicators(windowed, carry=WINDOW_COLUMNS)
-    return out.select("ticker", "date", *INDICATOR_COLUMNS)
+    extra = [k for k in keys if k != "ticker"]
+    windowed = bars.select("ticker", *extra, "date", "close", "high", "low")
+    windowed = with_volatility(with_bollinger(with_returns(windowed, keys), keys), keys)
+    out = smoothed_indicators(windowed, carry=WINDOW_COLUMNS, keys=keys)
+    return out.select("ticker", *extra, "date", *INDICATOR_COLUMNS)
 
 
 def var_label(bars_with_returns: DataFrame) -> DataFrame:

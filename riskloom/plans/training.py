@@ -19,16 +19,14 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import features as feat
 from riskloom.operators import macro as mac
-from riskloom.operators import indicators as ind
 from riskloom.operators import model as mdl
 from riskloom.operators.ordering import global_position
 from riskloom.plans import macro as macro_plans
 from riskloom.plans import options as options_plans
 from riskloom.plans import sentiment as sentiment_plans
-from riskloom.plans.indicators import load_bars
 from riskloom.session import run_folder, shared_root
 from riskloom.sources import keyed_table
-from riskloom.sources.tables import MACRO_HISTORY, PRICE_HISTORY, read_table
+from riskloom.sources.tables import MACRO_HISTORY, PRICE_HISTORY, QUOTES, read_table
 
 SPLIT_CUTOFF = "2025-07-01"
 CV_FOLDS = 5
@@ -41,10 +39,13 @@ REGISTRY_COLUMNS = ("model_version", "model_name", "training_date", "train_r2",
 # --------------------------------------------------------------------------- feature table
 
 def technical_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History indicator rows over computed ones per (ticker, date), unordered."""
-    history = ind.technical_indicators(feat.history_bars(read_table(spark, data_dir, PRICE_HISTORY)))
-    table = ind.technical_indicators(load_bars(spark, data_dir))
-    return feat.technical_union(history, table)
+    """History indicator rows over computed ones per (ticker, date), unordered.
+
+    Indicators are computed per ticker and source in one pass over both sources.
+    """
+    sourced = feat.sourced_bars(read_table(spark, data_dir, QUOTES),
+                                read_table(spark, data_dir, PRICE_HISTORY))
+    return feat.technical_union_sourced(sourced)
 
 
 def technical_history_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,20 @@ def test_profiles(spark, small_dir):
     assert target.n == len(ts) and target.std == pytest.approx(ts.var_95.std(ddof=1), rel=1e-9)
     matrix = audit.feature_profile(spark, small_dir).first()
     assert (matrix.n_rows, matrix.n_features, matrix.double_columns, matrix.integer_columns) == (len(ts), 26, 26, 0)
+
+
+def test_single_pass_union_equals_two_pass(spark, data_root):
+    import os
+    from riskloom.operators import features as feat
+    from riskloom.operators import indicators as ind
+    from riskloom.sources.tables import PRICE_HISTORY, read_table
+    odd = os.path.join(data_root, "odd")
+    history = ind.technical_indicators(feat.history_bars(read_table(spark, odd, PRICE_HISTORY)))
+    table = indicators.indicator_table(spark, odd)
+    want = feat.technical_union(history, table).toPandas()
+    got = training.technical_rows(spark, odd).toPandas()
+    key = ["ticker", "date"]
+    want = want.sort_values(key).reset_index(drop=True)[got.columns]
+    got = got.sort_values(key).reset_index(drop=True)
+    pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-12)
+    assert set(got.source) == {"history", "table"}

@@ -139,7 +139,8 @@ def build_technical_indicators(spark: SparkSession, data_dir: str,
     indicators = ind.technical_indicators(bars).persist()
     try:
         # The report is written before the insert, so it compares with the table as it was.
-        report = indicator_run_report(quotes.select("ticker"), bars, indicators, stored_before)
+        # One indicator row per bar, so the persisted rows also give the bar counts.
+        report = indicator_run_report(quotes.select("ticker"), indicators, indicators, stored_before)
         report.write.mode("errorifexists").parquet(f"{folder}/run_report")
         store_indicators(spark, indicators, path)
         summarize_indicators(spark.read.parquet(path)).write.mode("errorifexists").parquet(

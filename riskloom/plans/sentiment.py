@@ -185,3 +185,26 @@ SELECT url, model_tag,
        CASE WHEN a >= b AND a >= c THEN 'Negative' WHEN b >= c THEN 'Neutral' ELSE 'Positive' END AS label
 FROM l
 """
+
+
+def logit_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Urls scored by more than one model version: how label and score moved between them.
+
+    One row per url and pair of consecutive usable outputs (by scored_at, then
+    model_tag): the earlier and later model tags, their labels and signed scores,
+    the score change and whether the label flipped.
+    """
+    rows = sent.scores(sent.usable(load_logits(spark, data_dir))).withColumn(
+        "label", rules.argmax_label("logits"))
+    order = Window.partitionBy("url").orderBy("scored_at", "model_tag")
+    paired = (rows
+              .withColumn("earlier_tag", F.lag("model_tag").over(order))
+              .withColumn("earlier_label", F.lag("label").over(order))
+              .withColumn("earlier_score", F.lag("sentiment_score").over(order))
+              .where(F.col("earlier_tag").isNotNull()))
+    return paired.select(
+        "url", "earlier_tag", F.col("model_tag").alias("later_tag"),
+        "earlier_label", F.col("label").alias("later_label"),
+        "earlier_score", F.col("sentiment_score").alias("later_score"),
+        (F.col("sentiment_score") - F.col("earlier_score")).alias("score_change"),
+        (F.col("label") != F.col("earlier_label")).alias("label_flipped"))

@@ -1,4 +1,4 @@
-"""Plain-Python statements of the record rules, used as brute-force references in tests."""
+"""Plain-Python statements of the record rules, used as brute-force checks in tests."""
 
 import datetime as dt
 import json

@@ -1,4 +1,4 @@
-"""Indicators: the worked 40-bar example, plain-loop references, and ticker independence."""
+"""Indicators: the worked 40-bar example, plain loops, and ticker independence."""
 
 import datetime as dt
 import math
@@ -65,7 +65,7 @@ def _ema_loop(xs, alpha):
     return out
 
 
-def _reference(closes, highs, lows):
+def _plain_loops(closes, highs, lows):
     n = len(closes)
     gains = [0.0] + [max(closes[i] - closes[i - 1], 0.0) for i in range(1, n)]
     losses = [0.0] + [max(closes[i - 1] - closes[i], 0.0) for i in range(1, n)]
@@ -99,7 +99,7 @@ def test_smoothers_match_plain_loops(spark, small_dir):
     ref_bars = bars.toPandas().sort_values(["ticker", "date"])
     checked = 0
     for ticker, g in ref_bars.groupby("ticker"):
-        rsi, macd, signal, atr = _reference(g.close.tolist(), g.high.tolist(), g.low.tolist())
+        rsi, macd, signal, atr = _plain_loops(g.close.tolist(), g.high.tolist(), g.low.tolist())
         mine = got[got.ticker == ticker].sort_values("date")
         assert len(mine) == len(g)
         for col, ref in (("rsi_14", rsi), ("macd", macd), ("macd_signal", signal), ("atr", atr)):

@@ -1,4 +1,4 @@
-"""Macro snapshots and option positioning against brute-force references and boundary cases."""
+"""Macro snapshots and option positioning against brute-force versions and boundary cases."""
 
 import datetime as dt
 import re
@@ -14,7 +14,7 @@ from riskloom.plans import macro as macro_plans
 NUM = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$")
 
 
-def _yields_reference(obs: pd.DataFrame, days):
+def _yields_by_brute_force(obs: pd.DataFrame, days):
     obs = obs.drop_duplicates(["series_id", "obs_date", "realtime_start"])
     out = {}
     for series, g in obs.groupby("series_id"):
@@ -47,7 +47,7 @@ def test_point_in_time_yields_brute_force(spark, odd_dir):
     obs = obs[obs.series_id.isin(["DGS2", "DGS5", "DGS10"])]
     days = sorted(got.date.tolist())
     assert len(days) == len(set(days)) == len(pd.bdate_range("2021-01-04", "2025-12-31"))
-    want = _yields_reference(obs, days)
+    want = _yields_by_brute_force(obs, days)
     cols = {"DGS2": "treasury_2y", "DGS5": "treasury_5y", "DGS10": "treasury_10y"}
     g = got.set_index("date")
     for (series, d), value in want.items():

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from riskloom.plans import sentiment as plans
-from tests import reference_rules as ref
+from tests import plain_rules as ref
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Topic decoding, validation and first-arrival inserts against plain-Python references."""
+"""Topic decoding, validation and first-arrival inserts against plain-Python versions."""
 
 import datetime as dt
 
@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.operators import topics
 from riskloom.sources.tables import TOPIC_MESSAGES, read_table
-from tests import reference_rules as ref
+from tests import plain_rules as ref
 
 
 @pytest.fixture(scope="module")

@@ -21,20 +21,23 @@ def _tie_close(close: Column) -> Column:
     return F.coalesce(nan_to_null(close), F.lit(float("-inf")))
 
 
-def latest_pull(quotes: DataFrame, keys=("ticker", "trade_date")) -> DataFrame:
+def latest_pull(quotes: DataFrame, keys=("ticker", "trade_date"),
+                values=("open", "high", "low", "close", "volume")) -> DataFrame:
     """One row per key: the latest ``pulled_at``, ties to the largest close.
 
-    Returns the key columns plus open, high, low, close, volume and pulled_at as
-    landed (NaN untouched).
+    Returns the key columns plus the ``values`` columns and pulled_at as landed
+    (NaN untouched).  Only those columns are read: a struct inside an aggregate
+    is opaque to column pruning, so callers name what they need.
     """
+    carried = [c for c in values if c != "close"]
     pick = F.max(F.struct(
         F.col("pulled_at").alias("pulled_at"),
         _tie_close(F.col("close")).alias("tie"),
-        *[F.col(c).alias(c) for c in ("open", "high", "low", "close", "volume")],
+        F.col("close").alias("close"),
+        *[F.col(c).alias(c) for c in carried],
     )).alias("w")
     return (quotes.groupBy(*keys).agg(pick)
-            .select(*keys, *[F.col(f"w.{c}").alias(c) for c in
-                             ("open", "high", "low", "close", "volume", "pulled_at")]))
+            .select(*keys, *[F.col(f"w.{c}").alias(c) for c in (*values, "pulled_at")]))
 
 
 def valid_bars(quotes: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def single_series(quotes: DataFrame, ticker: str, value: str = "close") -> DataF
     close matters and volume is ignored.
     """
     rows = quotes.where((F.col("ticker") == ticker) & is_present(value))
-    picked = latest_pull(rows, keys=("trade_date",))
+    picked = latest_pull(rows, keys=("trade_date",), values=(value,))
     return picked.select(F.col("trade_date").alias("date"), F.col(value).alias(value))
 
 

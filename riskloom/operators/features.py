@@ -53,7 +53,8 @@ def sourced_bars(quotes: DataFrame, price_history: DataFrame) -> DataFrame:
              F.col("volume").cast("double").alias("volume"),
              F.lit(None).cast("timestamp").alias("pulled_at"), F.lit("history").alias("source"))
     both = table.unionByName(history).repartition("ticker")
-    picked = latest_pull(both, keys=("ticker", "source", "trade_date"))
+    picked = latest_pull(both, keys=("ticker", "source", "trade_date"),
+                         values=("open", "high", "low", "close"))
     return picked.select("ticker", "source", F.col("trade_date").alias("date"),
                          "open", "high", "low", "close")
 

@@ -88,12 +88,19 @@ def parse_calendar_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def wall_clock_utc(text: Column) -> Column:
+    """Date-time text without a zone, read as a UTC wall-clock time; NULL if it does not parse.
+
+    Jobs pin the session time zone to UTC, so the cast reads the text as UTC.
+    """
+    return text.try_cast("timestamp_ntz").cast("timestamp")
+
+
 def parse_wall_clock(text: Column) -> Column:
-    """ISO-8601 date-time text as a wall-clock timestamp, any zone suffix ignored."""
+    """ISO-8601 date-time text as a wall-clock timestamp (UTC), any zone suffix ignored."""
     day = F.regexp_extract(text, _ISO_DATETIME, 1)
     clock = F.regexp_extract(text, _ISO_DATETIME, 2)
-    return F.when(text.rlike(_ISO_DATETIME),
-                  F.concat_ws(" ", day, clock).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_ISO_DATETIME), wall_clock_utc(F.concat_ws(" ", day, clock)))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -147,7 +154,7 @@ def bar_events(records: DataFrame) -> DataFrame:
     return m.select(
         *RECORD_COLUMNS, ticker.alias("ticker"), trade_date.alias("trade_date"),
         *[p.alias(c) for c, p in prices.items()], volume.alias("volume"),
-        _text("ingested_at").try_cast("timestamp_ntz").alias("ingested_at"),
+        wall_clock_utc(_text("ingested_at")).alias("ingested_at"),
         reason.alias("reject_reason"))
 
 
@@ -181,7 +188,7 @@ def news_events(records: DataFrame) -> DataFrame:
         _text("title").alias("title"), _text("description").alias("description"),
         source.alias("source"), author.alias("author"),
         published.alias("published_at"),
-        _text("ingested_at").try_cast("timestamp_ntz").alias("ingested_at"),
+        wall_clock_utc(_text("ingested_at")).alias("ingested_at"),
         reason.alias("reject_reason"))
 
 
@@ -215,10 +222,10 @@ def _first_arrival(valid: DataFrame, keys: list[str], payload: list[str]) -> Dat
 BRONZE_BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "ingested_at")
 # Declared schemas of the bronze tables and the rejects table (bars are partitioned by month).
 BRONZE_BAR_SCHEMA = ("ticker string, date date, open double, high double, low double, "
-                     "close double, volume bigint, ingested_at timestamp_ntz, month_key int")
+                     "close double, volume bigint, ingested_at timestamp, month_key int")
 BRONZE_NEWS_SCHEMA = ("news_id bigint, url string, ticker string, title string, "
                       "description string, source string, author string, "
-                      "published_at timestamp_ntz, ingested_at timestamp_ntz")
+                      "published_at timestamp, ingested_at timestamp")
 REJECT_SCHEMA = ("topic string, partition int, offset bigint, ts timestamp, value string, "
                  "reject_reason string")
 BRONZE_NEWS_COLUMNS = ("news_id", "url", "ticker", "title", "description", "source", "author",

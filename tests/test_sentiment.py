@@ -46,7 +46,7 @@ def test_daily_bands(spark):
                                    "url string, sentiment_score double, confidence double")
     articles = spark.createDataFrame(
         [(u, "T", dt.datetime(2025, 1, 2, 10)) for u in ("u1", "u2", "u3")],
-        "url string, ticker string, published_at timestamp_ntz")
+        "url string, ticker string, published_at timestamp")
     summary = sent.daily_summary(scored, articles).first()
     assert (summary.bullish_count, summary.bearish_count, summary.neutral_count) == (0, 0, 3)
     feats = sent.daily_features(scored, articles).first()

@@ -15,6 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Large scans and shuffles: adaptive execution coalesces shuffle output toward
+    # 128 MB partitions and splits skewed ones; scans read 256 MB splits.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 

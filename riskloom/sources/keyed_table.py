@@ -95,7 +95,8 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list
 
     ``rows`` must already hold one row per key.  When ``partition_by`` is given it
     must be a column of ``rows``; it joins with the keys so only touched
-    partitions of the target are scanned.
+    partitions of the target are scanned.  Each written file is sorted by the
+    keys, so Parquet row-group statistics let key filters skip data.
     """
     offered_obs, inserted_obs = Observation("offered"), Observation("inserted")
     rows = rows.observe(offered_obs, F.count(F.lit(1)).alias("n"))
@@ -104,7 +105,7 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list
     if stored is not None:
         join_keys = keys + ([partition_by] if partition_by else [])
         new = rows.join(stored.select(*join_keys), join_keys, "left_anti")
-    new = new.observe(inserted_obs, F.count(F.lit(1)).alias("n"))
+    new = new.observe(inserted_obs, F.count(F.lit(1)).alias("n")).sortWithinPartitions(*keys)
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -122,7 +123,7 @@ def upsert(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     offered = Observation("offered")
     rows = rows.observe(offered, F.count(F.lit(1)).alias("n"))
     if stored is None:
-        rows.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        rows.sortWithinPartitions(*keys).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
         return {"offered": int(offered.get["n"])}
     touched = rows.select(partition_by).distinct()
     kept = (stored.join(touched, partition_by, "left_semi")
@@ -130,7 +131,7 @@ def upsert(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     merged = kept.unionByName(rows.select(*stored.columns))
     # Underscore folders are invisible to Parquet readers of the table.
     staging = f"{path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy(partition_by).parquet(staging)
+    merged.sortWithinPartitions(*keys).write.mode("errorifexists").partitionBy(partition_by).parquet(staging)
     try:
         (spark.read.parquet(staging).select(*stored.columns).write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")

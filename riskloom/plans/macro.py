@@ -198,3 +198,33 @@ def yield_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("series_id", "obs_date", "previous_value", "revised_value",
                     (as_num("revised_value") - as_num("previous_value")).alias("change"),
                     F.datediff("realtime_start", "obs_date").alias("days_after")))
+
+# Five-year price export (default end 2025-12-31): bars with date in [end - 1825 days, end).
+BACKFILL_PRICE_HISTORY_SQL = """
+WITH valid AS (
+    SELECT * FROM quote_landing
+    WHERE open IS NOT NULL AND (isfinite(open) OR isinf(open))
+      AND high IS NOT NULL AND (isfinite(high) OR isinf(high))
+      AND low IS NOT NULL AND (isfinite(low) OR isinf(low))
+      AND close IS NOT NULL AND (isfinite(close) OR isinf(close))
+      AND volume IS NOT NULL AND (isfinite(volume) OR isinf(volume))
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
+                                 ORDER BY pulled_at DESC, close DESC) AS rn
+    FROM valid
+)
+SELECT ticker, trade_date AS date, close, high, low, CAST(volume AS BIGINT) AS volume, open
+FROM ranked
+WHERE rn = 1 AND trade_date >= DATE '2025-12-31' - INTERVAL 1825 DAY AND trade_date < DATE '2025-12-31'
+"""
+
+# Business-day calendar with the exact-date index close before the end, else 18.0.
+BACKFILL_MACRO_CALENDAR_SQL = f"""
+WITH days AS (
+    SELECT CAST(d AS DATE) AS date
+    FROM generate_series(DATE '2025-12-31' - INTERVAL 1825 DAY, DATE '2025-12-31', INTERVAL 1 DAY) t(d)
+    WHERE dayofweek(d) BETWEEN 1 AND 5
+), vix AS ({VIX_SERIES_SQL})
+SELECT days.date, coalesce(CASE WHEN days.date < DATE '2025-12-31' THEN vix.vix END, 18.0) AS vix
+FROM days LEFT JOIN vix ON days.date = vix.date
+"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PRICE_HISTORY_SCHEMA = ("ticker string, date date, close double, high double, low double, "
                         "volume bigint, open double")
@@ -25,7 +24,3 @@ def read_csv_history(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headed CSV history with a declared schema (no inference)."""
     return spark.read.schema(schema).option("header", True).csv(path)
 
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame of ``schema``: the stand-in for a history export that is absent."""
-    return spark.createDataFrame([], schema).select("*").where(F.lit(True))

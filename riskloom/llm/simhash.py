@@ -2,9 +2,9 @@
 
 Fingerprints are compared through popcount embeddings.  Cut the 64 bits into segments and
 count the ones in each: the Manhattan distance of two such count vectors never exceeds the
-number of differing bits.  A first, coarse grid of 4-bit segments finds the fingerprints
-that can have a partner at all; a second grid of 1-bit segments, where Manhattan and bit
-distance are equal, verifies them exactly.  In both grids a fingerprint enters its own cell
+number of differing bits.  A first grid of 2-bit segments finds the fingerprints that can
+have a partner at all; a second grid of 1-bit segments, where Manhattan and bit distance are
+equal, verifies them exactly.  In both grids a fingerprint enters its own cell
 and those one step away, so any two at distance 2 meet in the cell between them.  A cell of
 the second grid holds at most 65 different fingerprints and links them to their smallest:
 groups of thousands of copies never turn into pairs.
@@ -57,10 +57,10 @@ def _signed(value: int) -> int:
 
 
 def _segment_counts(fp: Column) -> Column:
-    """Ones in each 4-bit segment, packed into the same 4 bits."""
-    ones = [F.shiftleft(F.bit_count(F.shiftrightunsigned(fp, at).bitwiseAND(F.lit(15))).cast("long"), at)
-            for at in range(0, 64, 4)]
-    return reduce(Column.bitwiseOR, ones)
+    """Ones in each 2-bit segment (0 to 2), as the digits of one base-3 number."""
+    ones = [F.bit_count(F.shiftrightunsigned(fp, 2 * i).bitwiseAND(F.lit(3))).cast("long") * F.lit(3**i)
+            for i in range(32)]
+    return reduce(Column.__add__, ones)
 
 
 def similar_pairs(prints: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def similar_pairs(prints: DataFrame) -> DataFrame:
     ``prints`` has one row per different fingerprint, column ``fp``.  Each link joins two
     fingerprints within two bits, and every such pair is connected through links.
     """
-    counts, steps = F.col("counts"), [F.lit(1 << at) for at in range(0, 64, 4)]
+    counts, steps = F.col("counts"), [F.lit(3**i) for i in range(32)]
     cells = F.array(counts, *(counts + s for s in steps), *(counts - s for s in steps))
     in_cell = Window.partitionBy("cell")
     candidates = (prints.select("fp", _segment_counts(F.col("fp")).alias("counts"))
@@ -126,9 +126,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep one document of each group, the one with the smallest doc_id."""
+    # As a struct the id joins null to null, and the texts are shuffled once for both steps.
     kept = (near_duplicate_groups(docs, shingle_words).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+            .select(F.struct("doc_id").alias("_id")).distinct())
+    return (docs.withColumn("_id", F.struct("doc_id")).join(kept, "_id", "left_semi")
+            .dropDuplicates(["_id"]).drop("_id"))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ def fold(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(0))
 
 
+def draw(*key: str) -> Column:
+    """A repeatable number from 0 up to 1 for each key, to choose samples of an expected size."""
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 20)) / (1 << 20)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; null counts as empty."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

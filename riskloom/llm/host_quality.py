@@ -58,10 +58,14 @@ def measure(text: str | None) -> tuple[int, ...]:
             len(lines), len(lines) - len(set(lines)), repeated_words(words))
 
 
-@F.pandas_udf(", ".join(f"{name} long" for name in MEASURES))
-def measures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
-        yield pd.DataFrame([measure(text) for text in texts], columns=MEASURES, dtype="int64")
+def measures(text: Column) -> Column:
+    """The ``MEASURES`` of a text column, as a struct."""
+    @F.pandas_udf(", ".join(f"{name} long" for name in MEASURES))
+    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([measure(text) for text in texts], columns=MEASURES, dtype="int64")
+
+    return of_texts(text)
 
 
 def rules() -> dict[str, Column]:

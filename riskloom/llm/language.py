@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import fold, read_table
+from riskloom.llm.common import draw, fold, read_table
 
 BUCKETS = 1 << 17
 SAMPLE_ROWS = 4_000  # expected number of documents that the model is fitted on, spread evenly over languages
@@ -61,9 +61,12 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"bucket": pa.array(used, pa.int32()), "docs": pa.array(total[used], pa.int64())})
 
 
-@F.pandas_udf("buckets array<int>, weights array<float>")
-def _features(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_frequencies(text) for text in texts], columns=["buckets", "weights"])
+def _features(text: Column) -> Column:
+    @F.pandas_udf("buckets array<int>, weights array<float>")
+    def of_texts(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_frequencies(text) for text in texts], columns=["buckets", "weights"])
+
+    return of_texts(text)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -120,8 +123,7 @@ def fit_language_model(spark: SparkSession, labelled: DataFrame,
     idf = (idf + 1) * SCALE
     if names:
         share = F.create_map(*(F.lit(v) for lang in names for v in (lang, min(1.0, sample_rows / len(names) / langs[lang]))))
-        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
-        sample = (labelled.filter(draw < F.element_at(share, F.col("lang")))
+        sample = (labelled.filter(draw("doc_id", "text") < F.element_at(share, F.col("lang")))
                   .select("lang", _features(F.col("text")).alias("f"), (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held"))
                   .select("lang", "held", "f.*").toPandas())
         rows = [(used, weights * idf[used]) for used, weights in zip(sample["buckets"], sample["weights"])]

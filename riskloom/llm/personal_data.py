@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import read_table
+from riskloom.llm.common import draw, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -29,6 +29,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
+SAMPLE_ROWS = 20_000  # documents that examples are taken from
 EXAMPLE_ROWS = 3_000  # tagged word sequences that the model is fitted on
 NEAR = 60  # characters around a digit or @ that are tagged; longer words are left out
 SEQUENCE_WORDS = 32
@@ -119,17 +120,21 @@ def word_sequences(text: str) -> Iterator[list[tuple[int, int]]]:
             yield words[at:at + SEQUENCE_WORDS]
 
 
-@F.pandas_udf("array<struct<words:array<string>,tags:array<int>>>")
-def tagged_words(texts: pd.Series) -> pd.Series:
+def _tagged_words(text: str | None) -> list[dict]:
+    out, spans = [], pattern_spans(text) if text else []
+    for words in word_sequences(text or ""):
+        tags = [next((kind + 1 for s, kind, e in spans if s < end and e > start), 0) for start, end in words]
+        out.append({"words": [text[start:end] for start, end in words], "tags": tags})
+    return out
+
+
+def tagged_words(text: Column) -> Column:
     """Word sequences with the tags that the patterns give them: 0, or 1 and the kind's number."""
-    def of_text(text: str | None) -> list[dict]:
-        out, spans = [], pattern_spans(text) if text else []
-        for words in word_sequences(text or ""):
-            tags = [next((kind + 1 for s, kind, e in spans if s < end and e > start), 0) for start, end in words]
-            out.append({"words": [text[start:end] for start, end in words], "tags": tags})
-        return out
+    @F.pandas_udf("array<struct<words:array<string>,tags:array<int>>>")
+    def of_texts(texts: pd.Series) -> pd.Series:
+        return pd.Series([_tagged_words(text) for text in texts], dtype=object)
 
-    return texts.map(of_text)
+    return of_texts(text)
 
 
 def _batch(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -249,10 +254,14 @@ def personal_data(spark: SparkSession, examples: DataFrame) -> Callable[[Column]
     return find
 
 
-def example_sequences(docs: DataFrame, rows: int = EXAMPLE_ROWS) -> DataFrame:
-    """A small tagged table from documents: ``rows`` word sequences chosen by hash, tagged by the patterns."""
-    return (docs.select(F.explode(tagged_words(F.col("text"))).alias("s")).select("s.words", "s.tags")
-            .orderBy(F.xxhash64("words"), "words").limit(rows))
+def example_sequences(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, rows: int = EXAMPLE_ROWS) -> DataFrame:
+    """A small tagged table from documents: words and the tags that the patterns give them.
+
+    Takes at most ``rows`` word sequences from about ``sample_rows`` documents, both chosen by hash.
+    """
+    share = sample_rows / max(1, docs.count())
+    return (docs.filter(draw("doc_id") < share).select(F.explode(tagged_words(F.col("text"))).alias("s"))
+            .select("s.words", "s.tags").orderBy(F.xxhash64("words"), "words").limit(rows))
 
 
 def privacy_report(spark: SparkSession, data_dir: str) -> DataFrame:

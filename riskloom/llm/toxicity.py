@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import fold, read_table
+from riskloom.llm.common import draw, fold, read_table
 
 SAMPLE_ROWS = 20_000  # labelled documents of each class that the models are fitted on
 THRESHOLD = 0.7
@@ -136,16 +136,16 @@ def fit_scorer(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     """Fit both models and return the score of a text column, a probability from 0 to 1.
 
     ``labels`` has doc_id and toxic; documents labelled both ways count as toxic, null
-    labels and ids are passed over.  At most ``sample_rows`` documents of each class are
+    labels and ids are passed over.  About ``sample_rows`` documents of each class are
     used, chosen by a hash of their id: two thirds for the models, the rest for the
     curve.  The shared counts read all of ``docs``.  Without examples of both classes
     every score is 0.
     """
     truth = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
              .agg(F.max("toxic").cast("int").alias("toxic")))
-    ordinary, toxic = (truth.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-                       for c in (_ORDINARY, _TOXIC))
-    sample = ordinary.union(toxic).select(
+    sizes = {row["toxic"]: row["count"] for row in truth.groupBy("toxic").count().collect()}
+    chosen = [(F.col("toxic") == c) & (draw("doc_id") < sample_rows / sizes.get(c, 1)) for c in (_ORDINARY, _TOXIC)]
+    sample = truth.filter(chosen[0] | chosen[1]).select(
         F.col("doc_id").alias("_id"), "toxic", (F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(3)) == 0).alias("held"))
     known = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id"), "left")
     part = F.when(~F.col("held"), F.col("toxic")).otherwise(F.lit(_UNLABELLED))

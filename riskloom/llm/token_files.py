@@ -163,14 +163,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            new = list(set(words) - self.known.keys())
+        for at in range(0, len(texts), 500):
+            split = [(text or "").replace("\n", " ").split(" ") for text in texts[at:at + 500]]
+            words = set().union(*split)
+            new = [word for word in words if word not in self.known]
             if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
+                self.known, new = {}, list(words)
             for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[word] = np.array(coded.ids, np.uint16).tobytes()
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint16)
+            for words_of_text in split:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words_of_text)), np.uint16)
 
 
 def _pack(segment: int, doc_ids: list, documents: list[np.ndarray]) -> pa.RecordBatch:

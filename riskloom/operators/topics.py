@@ -40,6 +40,18 @@ RECORD_COLUMNS = ("topic", "partition", "offset", "ts", "value")
 
 # --------------------------------------------------------------------------- parsing
 
+def parse_object(text: Column, schema: str) -> Column:
+    """One complete JSON object as ``schema``; NULL for anything else.
+
+    The parser stops after the first value, so text behind an object, a second object or
+    a stray brace would pass.  As the first of two elements of an array the object has to
+    be complete, and nothing but white space may follow it.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>",
+                       {"allowSingleQuotes": "false"})
+    return F.when(F.size(pair) == 2, F.try_element_at(pair, F.lit(1)))
+
+
 def with_fields(records: DataFrame) -> DataFrame:
     """Adds ``_m``: the record as map<string, variant>, NULL unless one complete object.
 
@@ -48,9 +60,8 @@ def with_fields(records: DataFrame) -> DataFrame:
     otherwise Catalyst would push it below the parse and copy ``from_json`` into
     the predicate once per field reference.
     """
-    parsed = F.from_json(F.col("value"), "map<string,variant>")
-    complete = F.rtrim(F.col("value")).endswith("}")
-    return records.select("*", F.explode(F.array(F.when(complete, parsed))).alias("_m"))
+    parsed = parse_object(F.col("value"), "map<string,variant>")
+    return records.select("*", F.explode(F.array(parsed)).alias("_m"))
 
 
 def _field(name: str) -> Column:
@@ -209,23 +220,31 @@ def rejects_from(bar_ev: DataFrame | None, news_ev: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- bronze rows
 
 def _first_arrival(valid: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
-    """One row per key: the earliest arrival by (ts, partition, offset).
+    """One row per key: the earliest arrival by (ts, partition, offset), kept as ``arrival``.
 
     A ``min`` of a struct, so arrivals are combined map-side before the shuffle.
     """
-    first = F.min(F.struct(F.col("ts").alias("_ts"), F.col("partition").alias("_p"),
-                           F.col("offset").alias("_o"), *[F.col(c) for c in payload]))
-    return (valid.groupBy(*keys).agg(first.alias("_w"))
-            .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload]))
+    arrival = F.struct("ts", "partition", "offset").alias("arrival")
+    return earliest(valid.select(*keys, arrival, *payload), keys)
+
+
+def earliest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row with the smallest ``arrival`` of each key."""
+    payload = [c for c in rows.columns if c not in keys and c != "arrival"]
+    return (rows.groupBy(*keys).agg(F.min(F.struct("arrival", *payload)).alias("_w"))
+            .select(*keys, "_w.arrival", *[F.col(f"_w.{c}").alias(c) for c in payload]))
 
 
 BRONZE_BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "ingested_at")
 # Declared schemas of the bronze tables and the rejects table (bars are partitioned by month).
+# The stream keeps each row's arrival, so that an earlier one can still take its place.
 BRONZE_BAR_SCHEMA = ("ticker string, date date, open double, high double, low double, "
-                     "close double, volume bigint, ingested_at timestamp, month_key int")
+                     "close double, volume bigint, ingested_at timestamp, "
+                     "arrival struct<ts: timestamp, partition: int, offset: bigint>, month_key int")
 BRONZE_NEWS_SCHEMA = ("news_id bigint, url string, ticker string, title string, "
                       "description string, source string, author string, "
-                      "published_at timestamp, ingested_at timestamp")
+                      "published_at timestamp, ingested_at timestamp, "
+                      "arrival struct<ts: timestamp, partition: int, offset: bigint>")
 REJECT_SCHEMA = ("topic string, partition int, offset bigint, ts timestamp, value string, "
                  "reject_reason string")
 BRONZE_NEWS_COLUMNS = ("news_id", "url", "ticker", "title", "description", "source", "author",
@@ -237,13 +256,13 @@ def bronze_bar_rows(records: DataFrame) -> DataFrame:
     return bronze_bars_from(bar_events(records))
 
 
-def bronze_bars_from(bar_ev: DataFrame) -> DataFrame:
-    """Bronze bar rows from already validated market-data events."""
+def bronze_bars_from(bar_ev: DataFrame, *extra: str) -> DataFrame:
+    """Bronze bar rows from already validated market-data events; ``extra`` may ask for arrival."""
     valid = (bar_ev.where(F.col("reject_reason").isNull())
              .withColumnRenamed("trade_date", "date"))
     rows = _first_arrival(valid, ["ticker", "date"],
                           ["open", "high", "low", "close", "volume", "ingested_at"])
-    return rows.select(*BRONZE_BAR_COLUMNS)
+    return rows.select(*BRONZE_BAR_COLUMNS, *extra)
 
 
 def news_id(url: Column) -> Column:
@@ -256,12 +275,12 @@ def bronze_news_rows(records: DataFrame) -> DataFrame:
     return bronze_news_from(news_events(records))
 
 
-def bronze_news_from(news_ev: DataFrame) -> DataFrame:
-    """Bronze news rows from already validated news events."""
+def bronze_news_from(news_ev: DataFrame, *extra: str) -> DataFrame:
+    """Bronze news rows from already validated news events; ``extra`` may ask for arrival."""
     valid = news_ev.where(F.col("reject_reason").isNull())
     rows = _first_arrival(valid, ["url"], ["ticker", "title", "description", "source",
                                            "author", "published_at", "ingested_at"])
-    return rows.withColumn("news_id", news_id(F.col("url"))).select(*BRONZE_NEWS_COLUMNS)
+    return rows.withColumn("news_id", news_id(F.col("url"))).select(*BRONZE_NEWS_COLUMNS, *extra)
 
 
 # --------------------------------------------------------------------------- publishing
@@ -295,9 +314,9 @@ def bar_event_records(latest_quotes: DataFrame, run_time: Column | None = None)
 
 
 NEWS_BODY_SCHEMA = (
-    "status string, totalResults bigint, code string, message string, "
-    "articles array<struct<source: struct<id: string, name: string>, author: string, "
-    "title: string, description: string, url: string, publishedAt: string>>")
+    "struct<status: string, totalResults: bigint, code: string, message: string, "
+    "articles: array<struct<source: struct<id: string, name: string>, author: string, "
+    "title: string, description: string, url: string, publishedAt: string>>>")
 
 
 def news_article_rows(responses: DataFrame) -> DataFrame:
@@ -308,7 +327,7 @@ def news_article_rows(responses: DataFrame) -> DataFrame:
     the article fields; description '' and author 'Unknown' when null or empty.
     """
     # One-element explode: keeps the status filter from re-parsing the body (see with_fields).
-    body = F.explode(F.array(F.from_json(F.col("body"), NEWS_BODY_SCHEMA)))
+    body = F.explode(F.array(parse_object(F.col("body"), NEWS_BODY_SCHEMA)))
     ok = responses.select("fetch_id", "ticker", "fetched_at", body.alias("b")).where(
         F.col("b.status") == "ok")
     arts = ok.select("fetch_id", "ticker", "fetched_at",
@@ -346,7 +365,7 @@ def lookback_articles(articles: DataFrame, as_of: str, hours: int = 168,
     """
     as_of_d = F.lit(as_of).cast("date")
     start = F.to_date(F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(hours)} HOURS"))
-    rows = articles.withColumn("published_ts", F.col("published_at").try_cast("timestamp"))
+    rows = articles.withColumn("published_ts", parse_wall_clock(F.col("published_at")))
     rows = rows.where(F.col("published_ts").isNotNull()
                       & (F.to_date("published_ts") >= start)
                       & (F.to_date("published_ts") <= as_of_d))

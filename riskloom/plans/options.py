@@ -84,7 +84,7 @@ def report_rows(options: DataFrame) -> DataFrame:
     """Ordered report: newest day first, then ticker; rounded gamma, IV rank, ratio."""
     placed = global_position(options, "date", F.col("date").desc(), [F.col("ticker").asc()])
     return placed.select(
-        "position", "ticker", "gamma_level", "gamma_signal",
+        F.col("position").cast("int").alias("position"), "ticker", "gamma_level", "gamma_signal",
         round_half_away("gamma_exposure", 3).alias("gamma_exposure"),
         round_half_away("iv_rank", 1).alias("iv_rank"),
         round_half_away("put_call_ratio", 2).alias("put_call_ratio"))

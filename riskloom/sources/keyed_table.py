@@ -8,8 +8,8 @@ Plain Parquet has no ``MERGE``, so both writes are expressed as joins:
   against the new keys, unioned with the new rows, staged to a side folder and
   then swapped in with dynamic partition overwrite.  The target is never read
   while it is being written, untouched partitions are never rewritten, and a
-  failed run before the swap leaves the table as it was.  Repeating an upsert
-  gives the same table.
+  failed run before the swap leaves the table as it was; after a failed swap the
+  staged partitions are kept.  Repeating an upsert gives the same table.
 
 Tables are partitioned by a coarse time bucket (``month_key`` = yyyymm or a
 year), so the key join prunes to the partitions a batch touches.
@@ -18,9 +18,9 @@ year), so the key join prunes to the partitions a batch touches.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -52,10 +52,7 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
         return spark.read.schema(schema).parquet(path)
     if not _has_data_file(spark, path):
         return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path)
 
 
 def _has_data_file(spark: SparkSession, path: str) -> bool:
@@ -89,28 +86,49 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def _write(rows: DataFrame, path: str, mode: str, keys: list[str], partition_by: str | None,
+           written: Observation | None = None) -> None:
+    """Write rows sorted by key, in few files per table partition.
+
+    Rebalancing brings the rows of a table partition together and splits what is too large
+    for one file; otherwise every task would write a small file into every partition.
+    ``written`` observes their number as n.
+    """
+    if partition_by:
+        rows = rows.hint("rebalance", F.col(partition_by))
+    if written:
+        rows = rows.observe(written, F.count(F.lit(1)).alias("n"))
+    writer = rows.sortWithinPartitions(*keys).write.mode(mode)
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+
+
 def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
-                     partition_by: str | None = None) -> dict[str, int]:
+                     partition_by: str | None = None, arrival: str | None = None) -> dict[str, int]:
     """Append the rows whose key is not stored yet; return offered / inserted counts.
 
     ``rows`` must already hold one row per key.  When ``partition_by`` is given it
-    must be a column of ``rows``; it joins with the keys so only touched
-    partitions of the target are scanned.  Each written file is sorted by the
-    keys, so Parquet row-group statistics let key filters skip data.
+    must be a column of ``rows``; only the partitions that ``rows`` touch are scanned.
+    Each written file is sorted by the keys, so Parquet row-group statistics let key
+    filters skip data.  With ``arrival`` a row is also appended when the stored ones of
+    its key all arrived later; readers then take the earliest of a key.
     """
-    offered_obs, inserted_obs = Observation("offered"), Observation("inserted")
-    rows = rows.observe(offered_obs, F.count(F.lit(1)).alias("n"))
-    stored = read_if_exists(spark, path)
-    new = rows
-    if stored is not None:
-        join_keys = keys + ([partition_by] if partition_by else [])
-        new = rows.join(stored.select(*join_keys), join_keys, "left_anti")
-    new = new.observe(inserted_obs, F.count(F.lit(1)).alias("n")).sortWithinPartitions(*keys)
-    writer = new.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return {"offered": int(offered_obs.get["n"]), "inserted": int(inserted_obs.get["n"])}
+    rows, inserted = rows.persist(), Observation("inserted")
+    try:
+        offered, stored, new = rows.count(), read_if_exists(spark, path), rows
+        if stored is not None:
+            if partition_by:
+                # Few values (one per month or year) that prune the scan of the table.
+                touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
+                stored = stored.where(F.col(partition_by).isin(touched))
+            old = stored.select(*(F.col(c).alias(f"_old_{c}") for c in [*keys, *([arrival] if arrival else [])]))
+            known = reduce(Column.__and__, (F.col(c) == F.col(f"_old_{c}") for c in keys))
+            if arrival:
+                known &= F.col(f"_old_{arrival}") <= F.col(arrival)
+            new = rows.join(old, known, "left_anti")
+        _write(new, path, "append", keys, partition_by, inserted)
+    finally:
+        rows.unpersist()
+    return {"offered": offered, "inserted": int(inserted.get["n"])}
 
 
 def upsert(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
@@ -123,7 +141,7 @@ def upsert(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     offered = Observation("offered")
     rows = rows.observe(offered, F.count(F.lit(1)).alias("n"))
     if stored is None:
-        rows.sortWithinPartitions(*keys).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        _write(rows, path, "errorifexists", keys, partition_by)
         return {"offered": int(offered.get["n"])}
     touched = rows.select(partition_by).distinct()
     kept = (stored.join(touched, partition_by, "left_semi")
@@ -131,11 +149,10 @@ def upsert(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     merged = kept.unionByName(rows.select(*stored.columns))
     # Underscore folders are invisible to Parquet readers of the table.
     staging = f"{path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    merged.sortWithinPartitions(*keys).write.mode("errorifexists").partitionBy(partition_by).parquet(staging)
-    try:
-        (spark.read.parquet(staging).select(*stored.columns).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(path))
-    finally:
-        _remove_own_folder(spark, staging)
+    _write(merged, staging, "errorifexists", keys, partition_by)
+    # If the swap fails part-way, the staged partitions stay: they hold all rows of the touched ones.
+    (spark.read.parquet(staging).select(*stored.columns).write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))
+    _remove_own_folder(spark, staging)
     return {"offered": int(offered.get["n"])}

@@ -29,12 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy parsing when the scan yields fewer splits.
+    """Deal rows out evenly before CPU-heavy parsing, over ``spark.sql.shuffle.partitions`` tasks.
 
-    A large landed dataset already arrives in many splits and is left alone; a
-    small or unsplittable file (one row group) would otherwise parse in one task.
+    Parsing costs far more than moving the text, and landed files differ in size; one that
+    cannot be split (a single row group) would otherwise parse in one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

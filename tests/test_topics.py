@@ -4,6 +4,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import topics
 from riskloom.sources.tables import TOPIC_MESSAGES, read_table
@@ -109,3 +110,12 @@ def test_made_up_records(spark):
     got = {r.offset: r.reject_reason for r in topics.bar_events(df).collect()}
     assert got == {1: "missing_price", 2: "missing_price", 3: "bad_volume", 4: "bad_date",
                    5: "too_long", 6: "bad_json", 7: None}
+
+
+def test_only_one_complete_object_parses(spark):
+    # Made-up records around one valid object.
+    good = ['{"a": 1}', ' {"a": 1}\n\t', '{"a": {"b": [1, "}"]}}', '{"a": NaN}']
+    bad = ['{"a": 1}{"a": 2}', '{"a": 1} junk}', '{"a": 1}}', "{'a': 1}", '{"a": 1', '[1]', 'null', '', '{"a": 1},{"a": 2}', None]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    parsed = [r["ok"] for r in rows.select(topics.parse_object(F.col("value"), "map<string,variant>").isNotNull().alias("ok")).collect()]
+    assert parsed == [True] * len(good) + [False] * len(bad)

@@ -90,3 +90,37 @@ def top_variance(profile: DataFrame, k: int = TOP_VARIANCE) -> DataFrame:
 def high_spread(profile: DataFrame) -> DataFrame:
     """Features whose sample standard deviation exceeds 100."""
     return profile.where(F.col("std") > SUSPICIOUS_STD).select("feature", "std")
+
+
+def distribution_shift(rows: DataFrame, cols) -> DataFrame:
+    """Per column: rows and mean of the 'train' and 'test' split, and their Kolmogorov-Smirnov distance.
+
+    The distance is the greatest difference between the shares of both splits at or below
+    any value, computed exactly.  Values are counted, range-partitioned and summed per
+    partition, so no task holds a whole column.  What needs an empty split is NULL.
+    """
+    sides = ("train", "test")
+    counts = (rows.select("split", *cols).unpivot("split", list(cols), "feature", "value")
+              .groupBy("feature", "value").agg(*(F.count_if(F.col("split") == s).alias(s) for s in sides)))
+    # The checkpoint fixes which partition a value is in.
+    ranged = (counts.repartitionByRange("feature", "value")
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    feature = Window.partitionBy("feature")
+    earlier = feature.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ranged.groupBy("feature", "part").agg(
+                *(F.sum(s).alias(s) for s in sides), *(F.sum(F.col("value") * F.col(s)).alias(f"{s}_sum") for s in sides))
+             .select("feature", "part",
+                     *(F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"{s}_before") for s in sides),
+                     *(F.sum(s).over(feature).alias(f"{s}_rows") for s in sides),
+                     *((F.sum(f"{s}_sum").over(feature) / F.nullif(F.sum(s).over(feature), F.lit(0))).alias(f"{s}_mean")
+                       for s in sides)))
+    so_far = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    share = {s: (F.col(f"{s}_before") + F.col(f"{s}_here")) / F.nullif(F.col(f"{s}_rows"), F.lit(0)) for s in sides}
+    totals = [f"{s}_{what}" for what in ("rows", "mean") for s in sides]
+    shifts = (ranged.withColumns({f"{s}_here": F.sum(s).over(so_far) for s in sides})
+              .join(F.broadcast(parts), ["feature", "part"])  # about one row per partition
+              .groupBy("feature").agg(*(F.first(c).alias(c) for c in totals),
+                                      F.max(F.abs(share["train"] - share["test"])).alias("ks")))
+    names = rows.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    return names.join(shifts, "feature", "left").select(
+        "feature", *(F.coalesce(f"{s}_rows", F.lit(0)).alias(f"{s}_rows") for s in sides), "train_mean", "test_mean", "ks")

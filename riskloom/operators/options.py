@@ -19,6 +19,17 @@ CHAIN_COLUMNS = ("ticker", "snapshot_date", "contract_symbol", "expiry", "side",
                  "volume", "implied_volatility")
 
 
+def _latest_fetch(contracts: DataFrame) -> DataFrame:
+    """Rows of each chain's latest fetch, repeats included."""
+    latest = F.max("fetched_at").over(Window.partitionBy(*CHAIN_KEYS))
+    return contracts.withColumn("_latest", latest).where("fetched_at = _latest").drop("_latest")
+
+
+def latest_chain(contracts: DataFrame) -> DataFrame:
+    """Contracts of all expiries in the latest fetch of each chain; identical rows count once."""
+    return _latest_fetch(contracts).dropDuplicates()
+
+
 def nearest_expiry_chain(contracts: DataFrame) -> DataFrame:
     """Contracts of the nearest expiry in the latest fetch of each chain, both sides.
 
@@ -27,11 +38,8 @@ def nearest_expiry_chain(contracts: DataFrame) -> DataFrame:
     picks, the de-duplication and the per-chain aggregates downstream all reuse
     that partitioning.
     """
-    chain = Window.partitionBy(*CHAIN_KEYS)
-    latest = (contracts.select(*CHAIN_COLUMNS, "fetched_at")
-              .withColumn("_latest", F.max("fetched_at").over(chain))
-              .where(F.col("fetched_at") == F.col("_latest")))
-    nearest = (latest.withColumn("_nearest", F.min("expiry").over(chain))
+    latest = _latest_fetch(contracts.select(*CHAIN_COLUMNS, "fetched_at"))
+    nearest = (latest.withColumn("_nearest", F.min("expiry").over(Window.partitionBy(*CHAIN_KEYS)))
                .where(F.col("expiry") == F.col("_nearest")))
     return nearest.select(*CHAIN_COLUMNS, "fetched_at").dropDuplicates().select(*CHAIN_COLUMNS)
 

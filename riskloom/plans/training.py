@@ -238,6 +238,39 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_rows_r2(trained)
 
 
+def newest_features(joined: DataFrame) -> DataFrame:
+    """Each ticker's newest day with its 26 features: the last known value of each, else 0."""
+    known = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("date"))).cast("double") for c in feat.FEATURES]
+    return joined.groupBy("ticker").agg(F.max("date").alias("date"), *(
+        F.coalesce(value, F.lit(0.0)).alias(c) for value, c in zip(known, feat.FEATURES)))
+
+
+def store_forecasts(spark: SparkSession, trained: TrainedModel, newest: DataFrame) -> DataFrame:
+    """Forecast var_95 with the saved model and store one row per ticker, day and model version.
+
+    Returns the stored forecasts of these tickers and days.
+    """
+    path, keys = f"{trained.registry}/gold_var_forecasts", ["ticker", "date", "model_version"]
+    forecasts = trained.load().transform(newest).select(
+        "ticker", "date", F.lit(trained.version).alias("model_version"), "volatility_20d",
+        F.col("prediction").alias("forecast_var_95")).checkpoint()
+    keyed_table.insert_if_absent(spark, forecasts, path, keys)
+    return spark.read.parquet(path).join(forecasts.select(*keys), keys, "left_semi")
+
+
+def forecast_next_day_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tomorrow's VaR forecast for every ticker from its newest day, by the saved model.
+
+    age_days tells how far a ticker's newest day lies behind the newest of all, so that
+    halted and delisted tickers show.
+    """
+    trained = train_and_register(spark, load_training_set(spark, data_dir), reuse=True)
+    stored = store_forecasts(spark, trained, newest_features(feature_join(spark, data_dir)))
+    newest_day = F.lit(stored.agg(F.max("date")).first()[0]).cast("date")
+    return stored.select("ticker", "date", F.datediff(newest_day, "date").alias("age_days"),
+                         "volatility_20d", "model_version", "forecast_var_95")
+
+
 def ordered_rows(training: DataFrame) -> DataFrame:
     """Adds position: the 1-based place in (ticker, date) order, computed without one task."""
     return global_position(training, "ticker", F.col("ticker").asc(), [F.col("date").asc()])

@@ -16,6 +16,8 @@ ARTICLE_LOGITS = "article_logits"
 OPTION_CONTRACTS = "option_contracts"
 YIELD_OBSERVATIONS = "yield_observations"
 MACRO_HISTORY = "macro_history"
+MODEL_RUNS = "model_runs"
+MODEL_SPLITS = "model_splits"
 
 
 def table_path(data_dir: str, name: str) -> str:

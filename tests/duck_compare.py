@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("quote_landing", "price_history", "topic_messages", "news_responses", "article_logits",
-          "option_contracts", "yield_observations", "macro_history")
+          "option_contracts", "yield_observations", "macro_history", "model_runs", "model_splits")
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
@@ -21,6 +21,8 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (pd.Timestamp,)):

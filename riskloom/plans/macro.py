@@ -17,7 +17,7 @@ from riskloom.session import run_folder
 from riskloom.sources import keyed_table
 from riskloom.sources.exports import write_csv_export
 from riskloom.sources.tables import (MACRO_HISTORY, OPTION_CONTRACTS, QUOTES,
-                                     YIELD_OBSERVATIONS, read_table)
+                                     YIELD_OBSERVATIONS, read_history, read_table)
 
 # The fixed quote series used as macro inputs.
 VOLATILITY_INDEX = "^VLX"
@@ -57,7 +57,7 @@ def latest_yields(spark: SparkSession, data_dir: str, start=CALENDAR_START,
 
 def macro_history_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slope, inversion flag and rule-derived regime for each day of the macro history."""
-    out = mac.history_regimes(read_table(spark, data_dir, MACRO_HISTORY))
+    out = mac.history_regimes(read_history(spark, data_dir, MACRO_HISTORY))
     return out.select("date", "vix", "yield_curve_slope", "inverted", "market_regime",
                       "market_regime_encoded", "stored_regime")
 

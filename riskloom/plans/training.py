@@ -26,7 +26,7 @@ from riskloom.plans import options as options_plans
 from riskloom.plans import sentiment as sentiment_plans
 from riskloom.session import run_folder, shared_root
 from riskloom.sources import keyed_table
-from riskloom.sources.tables import MACRO_HISTORY, PRICE_HISTORY, QUOTES, read_table
+from riskloom.sources.tables import MACRO_HISTORY, PRICE_HISTORY, QUOTES, read_history, read_table
 
 SPLIT_CUTOFF = "2025-07-01"
 CV_FOLDS = 5
@@ -44,7 +44,7 @@ def technical_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Indicators are computed per ticker and source in one pass over both sources.
     """
     sourced = feat.sourced_bars(read_table(spark, data_dir, QUOTES),
-                                read_table(spark, data_dir, PRICE_HISTORY))
+                                read_history(spark, data_dir, PRICE_HISTORY))
     return feat.technical_union_sourced(sourced)
 
 
@@ -56,7 +56,7 @@ def technical_history_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """History macro rows over computed ones per date, unordered."""
-    history = mac.history_regimes(read_table(spark, data_dir, MACRO_HISTORY))
+    history = mac.history_regimes(read_history(spark, data_dir, MACRO_HISTORY))
     return feat.macro_union(history, macro_plans.macro_rows(spark, data_dir))
 
 

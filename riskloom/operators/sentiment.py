@@ -59,10 +59,10 @@ SCORE_COLUMNS = ("news_id", "url", "sentiment_score", "positive_prob", "neutral_
                  "negative_prob", "confidence")
 
 
-def score_articles(articles: DataFrame, logits_rows: DataFrame) -> DataFrame:
-    """One sentiment row per article that has a usable model output."""
+def score_articles(articles: DataFrame, logits_rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One sentiment row per article that has a usable model output, with the article columns in ``carry``."""
     out = first_usable_output(logits_rows)
-    return scores(articles.select("news_id", "url").join(out, "url", "inner")).select(*SCORE_COLUMNS)
+    return scores(articles.select("news_id", "url", *carry).join(out, "url", "inner")).select(*SCORE_COLUMNS, *carry)
 
 
 def unscored(articles: DataFrame, scored_urls: DataFrame) -> DataFrame:
@@ -79,14 +79,17 @@ def scoring_outcomes(articles: DataFrame, logits_rows: DataFrame) -> DataFrame:
                     F.coalesce("has_usable", F.lit(False)).alias("has_usable")))
 
 
-def _daily(scored: DataFrame, articles: DataFrame) -> DataFrame:
-    rows = scored.select("url", "sentiment_score", "confidence").join(
-        articles.select("url", "ticker", "published_at"), "url", "inner")
+def _daily(scored: DataFrame, articles: DataFrame | None) -> DataFrame:
+    """Scores with their publication day; ``articles`` adds ticker and published_at to stored scores."""
+    rows = scored
+    if articles is not None:
+        rows = scored.select("url", "sentiment_score", "confidence").join(
+            articles.select("url", "ticker", "published_at"), "url", "inner")
     return rows.where(F.col("published_at").isNotNull()).withColumn(
         "date", F.to_date("published_at"))
 
 
-def daily_summary(scored: DataFrame, articles: DataFrame) -> DataFrame:
+def daily_summary(scored: DataFrame, articles: DataFrame | None = None) -> DataFrame:
     """Per (ticker, publication day): count, mean score and confidence, bands at +-0.2."""
     s = F.col("sentiment_score")
     return _daily(scored, articles).groupBy("ticker", "date").agg(
@@ -97,7 +100,7 @@ def daily_summary(scored: DataFrame, articles: DataFrame) -> DataFrame:
         F.count_if((s >= -DAILY_BAND) & (s <= DAILY_BAND)).alias("neutral_count"))
 
 
-def daily_features(scored: DataFrame, articles: DataFrame) -> DataFrame:
+def daily_features(scored: DataFrame, articles: DataFrame | None = None) -> DataFrame:
     """Model features per (ticker, day): mean score, count, mean confidence, signs at 0."""
     s = F.col("sentiment_score")
     return _daily(scored, articles).groupBy("ticker", "date").agg(

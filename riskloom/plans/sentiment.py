@@ -132,18 +132,19 @@ def sentiment_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentiment rows a first scoring run stores (not written)."""
-    return sent.score_articles(load_articles(spark, data_dir), load_logits(spark, data_dir))
+    """The sentiment rows a first scoring run stores (not written), with ticker and publish time."""
+    return sent.score_articles(load_articles(spark, data_dir), load_logits(spark, data_dir),
+                               carry=("ticker", "published_at"))
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and publication day: count, mean score and confidence, band counts."""
-    return sent.daily_summary(scored_rows(spark, data_dir), load_articles(spark, data_dir))
+    return sent.daily_summary(scored_rows(spark, data_dir))
 
 
 def sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-ticker sentiment features for the model."""
-    return sent.daily_features(scored_rows(spark, data_dir), load_articles(spark, data_dir))
+    return sent.daily_features(scored_rows(spark, data_dir))
 
 
 def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

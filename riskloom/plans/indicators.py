@@ -168,6 +168,18 @@ def revise_stale(spark: SparkSession, stale_keys: DataFrame, current: DataFrame,
     return keyed_table.upsert(spark, rows, path, ["ticker", "date"], partition_by="month_key")
 
 
+def late_revisions(spark: SparkSession, current: DataFrame, path: str, revise: bool = False) -> DataFrame:
+    """The rows stored at ``path`` that the ``current`` indicators disagree with.
+
+    With ``revise`` the stored rows are also replaced by their current values.
+    """
+    stale = ind.revisions(spark.read.parquet(path), current)
+    if revise:
+        stale = stale.checkpoint()  # the comparison must not run again on the revised table
+        revise_stale(spark, stale, current, path)
+    return stale
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the window-based jobs.
 # NaN is tested as "not finite and not infinite": DuckDB folds isnan() away using
 # Parquet column statistics that do not record NaN.

@@ -91,8 +91,13 @@ def report_rows(options: DataFrame) -> DataFrame:
 
 
 def options_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered options report over the options table built from ``data_dir``."""
-    return report_rows(options_table(spark, data_dir))
+    """The ordered options report over the options table built from ``data_dir``.
+
+    Numbering reads its rows twice, so the table is stored first and the contracts are read once.
+    """
+    path = f"{run_folder(spark, 'options_report')}/silver_options_gamma"
+    store_options(spark, options_table(spark, data_dir), path)
+    return report_rows(spark.read.parquet(path))
 
 
 def market_put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ output per article comes from the landed logits table, matched by exact url.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from riskloom.operators import topics
 from riskloom.session import run_folder
 from riskloom.sources import keyed_table
 from riskloom.sources.tables import ARTICLE_LOGITS, TOPIC_MESSAGES, read_table, spread_for_parsing
+from riskloom.streaming.topic_ingest import run_to_end
 
 SCORING_BATCH_SIZE = 32
 
@@ -86,20 +89,26 @@ def store_scores(spark: SparkSession, scores: DataFrame, path: str) -> dict[str,
 
 
 def score_backlog(spark: SparkSession, articles: DataFrame, logits_rows: DataFrame,
-                  path: str) -> dict[str, int]:
+                  path: str, failures_path: str | None = None) -> dict[str, int]:
     """Score every article absent from the stored table at ``path``; report the run.
 
     Returns offered (unscored articles), scored, failed (only unusable model
-    rows) and no_output (no model row).
+    rows) and no_output (no model row).  ``failures_path`` names a table that keeps each
+    failed article with the text the model was given, to look into or to score again.
     """
     stored = keyed_table.read_if_exists(spark, path)
     todo = articles if stored is None else sent.unscored(articles, stored)
     todo = todo.persist()
     try:
-        outcome = sent.scoring_outcomes(todo, logits_rows).agg(
+        outcomes, failed = sent.scoring_outcomes(todo, logits_rows), F.col("has_output") & ~F.col("has_usable")
+        outcome = outcomes.agg(
             F.count(F.lit(1)).alias("offered"),
             F.count_if(~F.col("has_output")).alias("no_output"),
-            F.count_if(F.col("has_output") & ~F.col("has_usable")).alias("failed")).first()
+            F.count_if(failed).alias("failed")).first()
+        if failures_path:
+            texts = todo.join(outcomes.where(failed), "url", "left_semi")
+            keyed_table.insert_if_absent(
+                spark, texts.select("news_id", "url", sent.model_text().alias("text")), failures_path, ["url"])
         written = store_scores(spark, sent.score_articles(todo, logits_rows), path)
     finally:
         todo.unpersist()
@@ -107,12 +116,38 @@ def score_backlog(spark: SparkSession, articles: DataFrame, logits_rows: DataFra
             "failed": int(outcome["failed"]), "no_output": int(outcome["no_output"])}
 
 
+@dataclass
+class ScoringTables:
+    """Where the scoring stream keeps its scores, failures, reports and checkpoint."""
+    scores: str
+    failures: str
+    reports: str
+    checkpoint: str
+
+
+def score_stream(articles: DataFrame, logits_rows: DataFrame, tables: ScoringTables) -> None:
+    """Score a stream of bronze articles up to its present end, then stop.
+
+    The checkpoint remembers which articles were read, and stored scores are never replaced,
+    so a restart scores nothing twice.  Each batch appends its report.  Articles that the
+    model has failed on or not seen yet are not read again; ``score_backlog`` picks them up.
+    """
+    def score(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        report = score_backlog(spark, batch.dropDuplicates(["url"]), logits_rows, tables.scores, tables.failures)
+        spark.createDataFrame([{"batch_id": batch_id, **report}]).write.mode("append").json(tables.reports)
+
+    run_to_end(articles.writeStream.foreachBatch(score).option("checkpointLocation", tables.checkpoint)
+               .trigger(availableNow=True).start())
+
+
 def score_news_sentiment(spark: SparkSession, data_dir: str,
                          table_path: str | None = None) -> DataFrame:
     """Score the whole unscored backlog and store one row per article, never rescoring."""
     folder = run_folder(spark, "news_sentiment")
     path = table_path or f"{folder}/silver_news_sentiment"
-    report = score_backlog(spark, load_articles(spark, data_dir), load_logits(spark, data_dir), path)
+    report = score_backlog(spark, load_articles(spark, data_dir), load_logits(spark, data_dir), path,
+                           failures_path=f"{folder}/failed_articles")
     spark.createDataFrame([report]).write.mode("errorifexists").json(f"{folder}/run_report")
     stored = keyed_table.read_if_exists(spark, path)
     if stored is None:

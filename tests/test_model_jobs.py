@@ -103,10 +103,11 @@ def macro_by_date(frame):
 def test_stale_indicator_rows_are_revised_on_request(spark, small_dir, scratch):
     path = f"{scratch}/indicators"
     current = indicators.indicator_table(spark, small_dir).where("date >= '2025-11-01'").checkpoint()
-    stale = current.where("date = '2025-12-01'").select("ticker", "date")
-    old = current.withColumn("atr", F.lit(-1.0))
-    indicators.store_indicators(spark, old, path)
-    indicators.revise_stale(spark, stale, current, path)
-    stored = keyed_table.read_if_exists(spark, path)
-    assert stored.count() == current.count()
-    assert stored.where("atr != -1").count() == stale.count() > 0
+    late = F.col("date") == "2025-12-01"
+    indicators.store_indicators(spark, current.withColumn("atr", F.when(late, -1.0).otherwise(F.col("atr"))), path)
+    found = indicators.late_revisions(spark, current, path).collect()
+    assert len(found) == current.where(late).count() > 0
+    assert {(str(r.date), r.changed_columns, r.stored_atr) for r in found} == {("2025-12-01", 1, -1.0)}
+    assert sorted(indicators.late_revisions(spark, current, path, revise=True).collect()) == sorted(found)
+    assert indicators.late_revisions(spark, current, path).count() == 0
+    assert keyed_table.read_if_exists(spark, path).count() == current.count()

@@ -67,6 +67,22 @@ def test_run_report_law_and_no_rescoring(spark, odd_dir):
     assert stored.count() == first["scored"] == stored.select("url").distinct().count()
 
 
+def test_scoring_stream_scores_nothing_twice(spark, odd_dir, scratch):
+    tables = plans.ScoringTables(*(f"{scratch}/{name}" for name in ("scores", "failures", "reports", "checkpoint")))
+    articles, logits = plans.load_articles(spark, odd_dir).checkpoint(), plans.load_logits(spark, odd_dir)
+    early = F.xxhash64("url") % 2 == 0
+    for part in (articles.where(early), articles.where(~early), articles.limit(0)):
+        part.write.mode("append").parquet(f"{scratch}/news")
+        plans.score_stream(spark.readStream.schema(articles.schema).parquet(f"{scratch}/news"), logits, tables)
+    scores, want = (t.orderBy("url").collect() for t in (
+        spark.read.parquet(tables.scores), sent.score_articles(articles, logits)))
+    assert scores == want
+    totals = spark.read.json(tables.reports).agg(*(F.sum(n) for n in ("offered", "scored", "failed", "no_output"))).first()
+    assert totals[0] == articles.count() == sum(totals[1:]) and totals[1] == len(want)
+    failures = spark.read.parquet(tables.failures)
+    assert failures.count() == totals[2] > 0 and failures.where("text is null").count() == 0
+
+
 def test_keyword_model_runs_per_batch(spark):
     texts = spark.createDataFrame([("Shares rally after a buyback",), ("Stock sinks on probe",), (None,)],
                                   "text string")

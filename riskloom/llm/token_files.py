@@ -28,10 +28,11 @@ from riskloom.llm.common import read_table
 from riskloom.session import run_folder
 
 BLOCK_IDS = 4096
-SEGMENT_IDS = 2048 * BLOCK_IDS  # ids coded together; a longer document makes a longer segment
+SEGMENT_IDS = 1024 * BLOCK_IDS  # ids coded together; a longer document makes a longer segment
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 400_000
+TEXTS = 200  # texts that are split into words together
 SEGMENT_SCHEMA = ("segment long, doc_ids array<long>, lengths array<long>, "
                   "blocks array<struct<checksum:long,data:binary>>")
 _EVENTS, _SIZES, _SLOTS = 19, 17, 4096
@@ -99,7 +100,8 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     blocks, length = ids.shape
     model, low, span = _Predictor(blocks), np.zeros(blocks, np.uint64), np.full(blocks, (1 << 63) - 1, np.uint64)
     words, filled = np.zeros((blocks, 3 * length + 8), np.uint16), np.zeros(blocks, np.int64)
-    for column in np.ascontiguousarray(ids.T).astype(np.int64):
+    for column in np.ascontiguousarray(ids.T):
+        column = column.astype(np.int64)
         cumulative, short, long = model.predict()
         sizes = _DIGITS[column]
         events = np.where(column == long, 18, np.where(column == short, 17, sizes))
@@ -161,10 +163,10 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        for at in range(0, len(texts), 500):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[at:at + 500]]
+        for at in range(0, len(texts), TEXTS):
+            split = [(text or "").replace("\n", " ").split(" ") for text in texts[at:at + TEXTS].to_pylist()]
             words = set().union(*split)
             new = [word for word in words if word not in self.known]
             if len(self.known) + len(new) > CACHED_WORDS:
@@ -195,6 +197,21 @@ def unpack(lengths: list[int], blocks: list[dict]) -> list[np.ndarray]:
     return np.split(ids.ravel()[:sum(lengths)], np.cumsum(lengths)[:-1])
 
 
+def encoded_segments(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, number: int) -> Iterator[pa.RecordBatch]:
+    """Segments of the documents (doc_id, text) in ``batches``, numbered from ``number``."""
+    doc_ids, documents, size = [], [], 0
+    for batch in batches:
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            doc_ids.append(doc_id)
+            documents.append(np.append(ids, np.uint16(END_ID)))
+            size += len(documents[-1])
+            if size >= SEGMENT_IDS:
+                yield _pack(number, doc_ids, documents)
+                doc_ids, documents, size, number = [], [], 0, number + 1
+    if documents:
+        yield _pack(number, doc_ids, documents)
+
+
 def write_token_files(spark: SparkSession, docs: DataFrame, path: str, vocabulary_file: str) -> None:
     """Tokenise ``docs`` (doc_id, text) in doc_id order and write them to a new folder.
 
@@ -205,18 +222,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, vocabular
         vocabulary = spark.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = WordEncoder(vocabulary.value), TaskContext.get().partitionId() << 32
-        doc_ids, documents, size = [], [], 0
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
-                doc_ids.append(doc_id)
-                documents.append(np.append(ids, np.uint16(END_ID)))
-                size += len(documents[-1])
-                if size >= SEGMENT_IDS:
-                    yield _pack(number, doc_ids, documents)
-                    doc_ids, documents, size, number = [], [], 0, number + 1
-        if documents:
-            yield _pack(number, doc_ids, documents)
+        return encoded_segments(batches, WordEncoder(vocabulary.value), TaskContext.get().partitionId() << 32)
 
     order = [F.asc_nulls_last("doc_id"), F.asc_nulls_last("text")]
     (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)

@@ -125,12 +125,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Keep one document of each group, the one with the smallest doc_id."""
-    # As a struct the id joins null to null, and the texts are shuffled once for both steps.
-    kept = (near_duplicate_groups(docs, shingle_words).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.struct("doc_id").alias("_id")).distinct())
-    return (docs.withColumn("_id", F.struct("doc_id")).join(kept, "_id", "left_semi")
-            .dropDuplicates(["_id"]).drop("_id"))
+    """Keep exactly one document of each group, the one with the smallest doc_id.
+
+    Null ids come last, and rows with one id go by the digest of their text: missing or
+    repeated ids never merge documents of different groups.
+    """
+    # Equal keys mean equal texts, hence one group.  As parts of a struct, nulls join nulls.
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.md5("text"))
+    prints = (docs.select(key.alias("_key"), fingerprints(F.col("text"), shingle_words).alias("fp"))
+              .groupBy("fp").agg(F.min("_key").alias("_key")).checkpoint())
+    roots = connected(similar_pairs(prints.select("fp"))).withColumnRenamed("node", "fp")
+    kept = (prints.join(roots, "fp", "left").groupBy(F.coalesce("root", "fp").alias("root"))
+            .agg(F.min("_key").alias("_key")).select("_key"))
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,16 @@ def test_near_duplicates_of_odd_tables(odd_documents):
     assert fingerprint(None) == fingerprint(" ") == 0
 
 
+def test_missing_and_repeated_ids_keep_one_row_of_each_group(documents):
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(80)) for _ in range(12)]
+    rows = [(None, text) for text in texts[:6]] + [(1, text) for text in texts[4:9]] + [(2, text) for text in texts[7:]]
+    kept = drop_near_duplicates(documents(rows + rows[:3])).collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+    # A group takes its smallest id, and a null only if it has no other.
+    assert {r["text"]: r["doc_id"] for r in kept} == dict(zip(texts, [None] * 4 + [1] * 5 + [2] * 3))
+
+
 PASSAGE = "The quick brown fox jumps over the lazy dog while seven wizards quietly mix potions near an old castle gate"
 
 

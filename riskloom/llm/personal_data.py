@@ -37,6 +37,7 @@ FEATURES = 1 << 14
 STEPS, RATE, PENALTY = 120, 0.2, 1e-4
 TRIGGER = re.compile(r"[0-9@]+")
 NOT_DIGIT = re.compile(r"[^0-9]")
+LEAST_DIGITS = 6  # of a number in one word with another; fewer are the other's port or extension
 EDGES = " \t\r\n.,;:!?*#$%&\"'<>|"
 
 
@@ -212,18 +213,24 @@ def viterbi(emit: np.ndarray, move: np.ndarray, sequences: list[np.ndarray]) ->
 
 
 def _added(text: str, words: list[tuple[int, int]], tags: np.ndarray, known: list[tuple]) -> Iterator[tuple]:
-    """Spans of neighbouring words with one tag, stripped of marks.
+    """Spans of neighbouring words with one tag, stripped of marks, without what is found already.
 
-    What touches a known span is left out: it is found already, or failed its check.
+    What failed the check of its kind is not added as that kind, but may be another: a phone
+    number can have as many digits as a card.
     """
     cuts = np.flatnonzero(np.diff(tags, prepend=-1, append=-1))
     for first, last in zip(cuts, cuts[1:]):
         if tags[first]:
-            start, end = words[first][0], words[last - 1][1]
-            start += len(text[start:end]) - len(text[start:end].lstrip(EDGES))
-            end -= len(text[start:end]) - len(text[start:end].rstrip(EDGES))
-            if start < end and all(end <= s or start >= e for s, _, e, _ in known):
-                yield start, int(tags[first]) - 1, end
+            kind, at, stop = int(tags[first]) - 1, words[first][0], words[last - 1][1]
+            taken = [(s, e) for s, k, e, valid in known if (valid or k == kind) and s < stop and e > at]
+            for s, e in [*taken, (stop, stop)]:
+                start, end = at, max(at, s)
+                whole = not taken or any(start <= a and b <= end and TRIGGER.search(text, a, b) for a, b in words[first:last])
+                start += len(text[start:end]) - len(text[start:end].lstrip(EDGES))
+                end -= len(text[start:end]) - len(text[start:end].rstrip(EDGES))
+                if start < end and (whole or "@" in text[start:end] or len(NOT_DIGIT.sub("", text[start:end])) >= LEAST_DIGITS):
+                    yield start, kind, end
+                at = max(at, e)
 
 
 def personal_data(spark: SparkSession, examples: DataFrame) -> Callable[[Column], Column]:

@@ -65,6 +65,18 @@ def test_tagger_adds_what_looks_alike(spark, documents, odd_documents):
     assert docs.select(empty(docs["text"]).alias("s")).filter("size(s) > 0").count() == 200
 
 
+def test_tagged_runs_lose_only_what_is_found_already():
+    def added(text, kind):
+        words = [m.span() for m in re.finditer(r"\S+", text)]
+        tags = personal_data.np.full(len(words), personal_data.KINDS.index(kind) + 1)
+        return [text[s:e] for s, _, e in personal_data._added(text, words, tags, personal_data.checked_spans(text))]
+    # Invented numbers and addresses; the patterns find those with a plus sign and the valid address.
+    assert added("1 (555) 010-7777, +1 (555) 010-9999, 1 (555) 010-8888", "phone") == ["1 (555) 010-7777", "1 (555) 010-8888"]
+    assert added("+1 (555) 010-9999/555-0108", "phone") == ["/555-0108"]
+    assert added("0049 30 12345678", "phone") == ["0049 30 12345678"]
+    assert added("0049 30 12345678", "card") == added("10.0.0.1:8080", "ip") == added("+1 (555) 010-9999", "phone") == []
+
+
 def test_viterbi_finds_the_best_path():
     rng = personal_data.np.random.default_rng(3)
     emit, move = rng.normal(size=(personal_data.FEATURES, 5)), rng.normal(size=(5, 5))

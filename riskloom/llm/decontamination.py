@@ -4,11 +4,13 @@ By the q-gram lemma a passage of m letters that occurs with at most k edits shar
 m - q + 1 - k*q of its q-grams with the text, and all of them lie on neighbouring diagonals
 (position in the text minus position in the passage).  Shared q-grams are counted in
 overlapping bands of diagonals; bands that reach the bound are verified by banded alignment.
-Only letters and digits are compared, in lower case.
+Only letters and digits are compared, in lower case.  Long items are searched as a whole and
+as overlapping passages, each with edits of its own, so that a copied part is found too.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +23,9 @@ from riskloom.llm.common import read_table
 
 Q = 8
 MAX_EDIT_RATIO = 0.1
+WHOLE_WORDS = 60  # longer items are cut into parts
+PART_WORDS = 40  # the next part begins half as far on, so 60 copied words always hold a part
+WORD = r"\S{1,16}"  # longer words count as several, also in scripts without spaces
 BLOCK_CHARS = 4_000_000  # benchmark text that one index holds; more text means more indexes
 PIECE = 1 << 20  # letters of a document looked at together
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -40,13 +45,26 @@ def _grams(letters: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def item_parts(text: str) -> list[str]:
+    """Overlapping passages of ``PART_WORDS`` words that cover a long text; none for others."""
+    words = [m.span() for m in re.finditer(WORD, text)]
+    last = len(words) - PART_WORDS
+    starts = [*range(0, last, PART_WORDS // 2), last] if len(words) > WHOLE_WORDS else []
+    return [text[words[at][0]:words[at + PART_WORDS - 1][1]] for at in starts]
+
+
 class PassageIndex:
     """Q-gram index over a bounded block of benchmark passages."""
 
     def __init__(self, passages: list[tuple], max_edit_ratio: float = MAX_EDIT_RATIO) -> None:
         self.fold = _folding()
-        self.items = [(key, letters) for key, text in passages
-                      if len(letters := self._letters(text or "")[0]) >= Q]
+        pieces = [(key, owner, part, piece) for owner, (key, text) in enumerate(passages)
+                  for part, piece in enumerate([text or "", *item_parts(text or "")])]
+        pieces = [(key, owner, part > 0, letters) for key, owner, part, piece in pieces
+                  if len(letters := self._letters(piece)[0]) >= Q]
+        self.items = [(key, letters) for key, _, _, letters in pieces]
+        self.owner = [owner for _, owner, _, _ in pieces]
+        self.is_part = [is_part for _, _, is_part, _ in pieces]
         lengths = np.array([len(letters) for _, letters in self.items], np.int64)
         # The bound must stay positive: short passages get a smaller edit budget.
         self.edits = np.minimum((lengths * max_edit_ratio).astype(np.int64), (lengths - Q) // Q)
@@ -75,7 +93,10 @@ class PassageIndex:
         return folded[kept], kept
 
     def find(self, text: str | None) -> list[tuple]:
-        """All passages in a text as (item, start, end, edits), in characters of the text."""
+        """All passages in a text as (item, start, end, edits), in characters of the text.
+
+        Where a whole item is found, its parts are not listed again.
+        """
         if not text or not self.items:
             return []
         letters, kept = self._letters(text)
@@ -85,8 +106,8 @@ class PassageIndex:
         if not found:
             return []
         places, out = np.flatnonzero(kept), []
-        for edits, item, start, end in sorted(found):
-            if all(item != other or end <= s or start >= e for _, other, s, e in out):
+        for edits, item, start, end in sorted(found, key=lambda hit: (self.is_part[hit[1]], hit)):
+            if all(self.owner[item] != self.owner[other] or end <= s or start >= e for _, other, s, e in out):
                 out.append((edits, item, start, end))
         return [(self.items[item][0], int(places[start]), int(places[end - 1]) + 1, edits)
                 for edits, item, start, end in sorted(out, key=lambda hit: hit[2:])]
@@ -166,7 +187,9 @@ def leaked_passages(spark: SparkSession, benchmark: DataFrame, text: Column,
     grows with it.  Null texts and passages give no match, nor do passages under eight
     letters, which name nothing.
     """
-    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    # Parts overlap by half: with the whole, a long item is indexed three times.
+    times = F.when(F.regexp_count("text", F.lit(WORD)) > WHOLE_WORDS, 3).otherwise(1)
+    chars = benchmark.agg(F.sum(F.length("text") * times)).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS) or 1
     kind = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"array<struct<item_id:{kind},start:int,end:int,edits:int>>"
@@ -179,7 +202,7 @@ def leaked_passages(spark: SparkSession, benchmark: DataFrame, text: Column,
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per benchmark passage in a document: doc_id, item_id, start, end, edits."""
+    """One row per benchmark item, or part of a long one, in a document: doc_id, item_id, start, end, edits."""
     leaks = leaked_passages(spark, benchmark, F.col("text"))
     return (docs.select("doc_id", leaks.alias("leaks")).select("doc_id", F.explode("leaks").alias("leak"))
             .select("doc_id", "leak.*"))

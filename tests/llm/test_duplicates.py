@@ -100,6 +100,18 @@ def test_edited_passages_are_found_up_to_the_budget(edits):
         assert [hit[3] for hit in found] == ([distance] if distance <= len(letters) // 10 else [])
 
 
+def test_copied_parts_of_long_items_are_found():
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(400)]
+    index = PassageIndex([(7, " ".join(words)), (8, PASSAGE)])
+    for at in range(0, 341, 17):
+        text = "Before it. " + " ".join(words[at:at + 60]) + " After it."
+        (hit,) = index.find(text)
+        assert hit[0] == 7 and hit[3] == 0 and text[hit[1]:hit[2]] in " ".join(words)
+    assert index.find(" ".join(words)) == [(7, 0, len(" ".join(words)), 0)]
+    assert index.find(" ".join(words[:20])) == []
+
+
 def test_passage_spans_ignore_case_and_marks(spark, documents, odd_documents):
     bench = spark.createDataFrame([(1, PASSAGE), (2, None), (3, "short"), (1, PASSAGE)], "item_id long, text string")
     text = "Before it. " + PASSAGE.upper().replace(" ", " - ") + "! After \U0001F600."

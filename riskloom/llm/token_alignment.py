@@ -26,7 +26,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.common import read_table
 from riskloom.llm.vocabularies import (
-    WORD_START, WordMemory, bpe_tokenizer, lots, piece_tokenizer, read_vocabulary, vocabulary_path,
+    WORD_START, WordMemory, bpe_tokenizer, encoded_words, lots, piece_tokenizer, read_vocabulary,
+    vocabulary_path,
 )
 from riskloom.session import run_folder
 
@@ -35,6 +36,7 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 RANGE_CHARS = 1 << 16
 FAN_IN, ROUNDS = 32, 3  # a string has less than 2**31 bytes, hence at most 32**3 ranges
 COUNTED_LINKS = 2_000_000
+TOGETHER = 200
 
 
 class Fragment(NamedTuple):
@@ -109,8 +111,7 @@ class TokenPair:
 
     def _encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of words, each with a space before it; the model adds that by itself."""
-        coded = self.a.encode_batch_fast([f" {word}" for word in words], add_special_tokens=False)
-        return [word.ids for word in coded], self.b.encode(words, num_threads=1)
+        return list(encoded_words(self.a, [f" {word}" for word in words])), self.b.encode(words, num_threads=1)
 
     def _written(self, ids: np.ndarray, closes: np.ndarray) -> list[str]:
         """Comma-joined ids of each group, and at last of what follows the last group."""
@@ -224,9 +225,10 @@ def tokenised(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, rang
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = TokenPair(*vocabularies.value)
-        for batch in batches:
+        types = [pa.int64(), pa.int64(), pa.binary(), *[pa.string()] * 5]
+        # Ids take more room than text, so each result covers few documents.
+        for batch in (some.slice(at, TOGETHER) for some in batches for at in range(0, some.num_rows, TOGETHER)):
             found = list(pair.fragments(*(batch[name].to_pylist() for name in ("text", "start", "stop"))))
-            types = [pa.int64(), pa.int64(), pa.binary(), *[pa.string()] * 5]
             yield pa.record_batch([batch["row"], batch["doc_id"], batch["part"], *map(pa.array, zip(*found), types)],
                                   ["row", "doc_id", "part", *Fragment._fields])
 

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 # space follows something else than a space (U+2581 counts as one) and starts a word.
 WORD_START = re.compile(r" (?<=[^ ▁] )(?=\S)")
 LOT_CHARS = 1_000_000
+ENCODED_WORDS = 5_000
 REMEMBERED_CHARS = 4_000_000
 
 
@@ -42,6 +43,13 @@ def bpe_tokenizer(vocabulary: bytes) -> Tokenizer:
     return tokenizer
 
 
+def encoded_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
+    """Ids of each word.  A tokeniser's own results are large, so only a part of them exists at a time."""
+    for at in range(0, len(words), ENCODED_WORDS):
+        for coded in tokenizer.encode_batch_fast(words[at:at + ENCODED_WORDS], add_special_tokens=False):
+            yield coded.ids
+
+
 @lru_cache(maxsize=2)
 def piece_tokenizer(vocabulary: bytes) -> SentencePieceProcessor:
     """A sentencepiece model."""

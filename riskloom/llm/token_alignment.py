@@ -100,7 +100,7 @@ class TokenPair:
     """A byte-level tokeniser (a) and a sentencepiece model with byte fallback (b)."""
 
     def __init__(self, a_vocabulary: bytes, b_vocabulary: bytes) -> None:
-        self.a, self.b = bpe_tokenizer(a_vocabulary), piece_tokenizer(b_vocabulary)
+        self.a, self.b = bpe_tokenizer(a_vocabulary, special_as_text=True), piece_tokenizer(b_vocabulary)
         self.sizes_a = _byte_level_sizes(self.a.get_vocab())
         # U+2581 stands for a space, <0xHH> for a byte.
         self.sizes_b = np.array([1 if self.b.is_byte(i) else len(self.b.id_to_piece(i).replace("▁", " ").encode())

@@ -13,7 +13,6 @@ number of binary digits, which then follow as they are.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -22,18 +21,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from riskloom.llm.common import read_table
+from riskloom.llm.vocabularies import (
+    WordMemory, bpe_tokenizer, encoded_words, lots, read_vocabulary, vocabulary_path,
+)
 from riskloom.session import run_folder
 
 BLOCK_IDS = 4096
 SEGMENT_IDS = 1024 * BLOCK_IDS  # ids coded together; a longer document makes a longer segment
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
-TEXTS = 200  # texts that are split into words together
-SEGMENT_SCHEMA = ("segment long, doc_ids array<long>, lengths array<long>, "
+SEGMENT_SCHEMA = ("segment long, id_bytes int, doc_ids array<long>, lengths array<long>, "
                   "blocks array<struct<checksum:long,data:binary>>")
 _EVENTS, _SIZES, _SLOTS = 19, 17, 4096
 _FULL, _WORD = np.uint64(1 << 32), np.uint64(16)
@@ -159,42 +158,42 @@ class WordEncoder:
     Holds for tokenisers that never join text across a space or line feed.
     """
 
-    def __init__(self, vocabulary: str) -> None:
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
+    def __init__(self, vocabulary: bytes) -> None:
+        tokenizer = bpe_tokenizer(vocabulary)
+        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.memory = WordMemory(lambda words: (np.array(ids, self.dtype).tobytes()
+                                                for ids in encoded_words(tokenizer, words)))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        for at in range(0, len(texts), TEXTS):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[at:at + TEXTS].to_pylist()]
-            words = set().union(*split)
-            new = [word for word in words if word not in self.known]
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(words)
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, np.uint16).tobytes()
-            for words_of_text in split:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, words_of_text)), np.uint16)
+        for lot in lots(text.as_py() for text in texts):
+            split = [text.replace("\n", " ").split(" ") for text in lot]
+            known = self.memory.recall(split)
+            for words in split:
+                yield np.frombuffer(b"".join(map(known.__getitem__, words)), self.dtype)
 
 
 def _pack(segment: int, doc_ids: list, documents: list[np.ndarray]) -> pa.RecordBatch:
-    ids = np.concatenate(documents)
+    id_bytes = documents[0].itemsize
+    ids = np.concatenate(documents).view("<u2")  # wider ids are coded as two halves
     padded = np.zeros((-(-len(ids) // BLOCK_IDS), BLOCK_IDS), np.uint16)
     padded.ravel()[:len(ids)] = ids
     blocks = [{"checksum": zlib.crc32(row), "data": data} for row, data in zip(padded, encode_blocks(padded))]
     return pa.record_batch({
-        "segment": pa.array([segment], pa.int64()), "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+        "segment": pa.array([segment], pa.int64()), "id_bytes": pa.array([id_bytes], pa.int32()),
+        "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
         "lengths": pa.array([list(map(len, documents))], pa.list_(pa.int64())),
         "blocks": pa.array([blocks], pa.list_(pa.struct([("checksum", pa.int64()), ("data", pa.binary())])))})
 
 
-def unpack(lengths: list[int], blocks: list[dict]) -> list[np.ndarray]:
+def unpack(lengths: list[int], blocks: list[dict], id_bytes: int = 2) -> list[np.ndarray]:
     """The ids of each document of a segment; fails if a block does not match its checksum."""
     ids = decode_blocks([block["data"] for block in blocks], BLOCK_IDS)
     for number, (row, block) in enumerate(zip(ids, blocks)):
         if zlib.crc32(np.ascontiguousarray(row)) != block["checksum"]:
             raise ValueError(f"block {number} is damaged")
-    return np.split(ids.ravel()[:sum(lengths)], np.cumsum(lengths)[:-1])
+    halves = np.ascontiguousarray(ids).ravel()[:sum(lengths) * id_bytes // 2]
+    return np.split(halves.view(f"<u{id_bytes}"), np.cumsum(lengths)[:-1])
 
 
 def encoded_segments(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, number: int) -> Iterator[pa.RecordBatch]:
@@ -203,7 +202,7 @@ def encoded_segments(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, nu
     for batch in batches:
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             doc_ids.append(doc_id)
-            documents.append(np.append(ids, np.uint16(END_ID)))
+            documents.append(np.append(ids, ids.dtype.type(END_ID)))
             size += len(documents[-1])
             if size >= SEGMENT_IDS:
                 yield _pack(number, doc_ids, documents)
@@ -218,14 +217,15 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, vocabular
     Each document ends with ``END_ID``.  Null texts are empty documents, null ids come last.
     The folder holds one row per segment; segments are numbered in document order.
     """
-    with open(vocabulary_file, encoding="utf-8") as file:
-        vocabulary = spark.sparkContext.broadcast(file.read())
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return encoded_segments(batches, WordEncoder(vocabulary.value), TaskContext.get().partitionId() << 32)
 
-    order = [F.asc_nulls_last("doc_id"), F.asc_nulls_last("text")]
-    (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Sampled sort keys go to the driver, so texts with one id are ordered by their hash.
+    order = [F.asc_nulls_last("doc_id"), F.col("_text_hash")]
+    (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_text_hash"))
+     .repartitionByRange(*order).sortWithinPartitions(*order).drop("_text_hash")
      .mapInArrow(encode, SEGMENT_SCHEMA).write.parquet(path))
 
 
@@ -237,7 +237,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                documents = unpack(row["lengths"], row["blocks"])
+                documents = unpack(row["lengths"], row["blocks"], row["id_bytes"])
                 yield pa.record_batch({
                     "segment": pa.array([row["segment"]] * len(documents), pa.int64()),
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),
@@ -258,5 +258,5 @@ def token_report(spark: SparkSession, data_dir: str, vocabulary_file: str | None
     """Write all documents as token files in the shared folder and read them back."""
     path = run_folder(spark, "token_files")
     write_token_files(spark, read_table(spark, data_dir, "documents"), path,
-                      vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+                      vocabulary_path(VOCABULARY, vocabulary_file))
     return read_token_files(spark, path)

@@ -35,11 +35,14 @@ def read_vocabulary(path: str) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def bpe_tokenizer(vocabulary: bytes) -> Tokenizer:
-    """A tokenizers vocabulary, for use in one thread; strings of its special tokens are plain text."""
+def bpe_tokenizer(vocabulary: bytes, special_as_text: bool = False) -> Tokenizer:
+    """A tokenizers vocabulary, for use in one thread.
+
+    Special tokens are recognised inside texts unless ``special_as_text`` is set.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary.decode())
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return tokenizer
 
 

@@ -1,13 +1,18 @@
 """Token files: exact round trips, damage, and order."""
 
 import os
+import resource
 import zlib
+from collections import Counter
+from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from riskloom.llm import token_files
+from riskloom.llm.vocabularies import read_vocabulary
 from riskloom.session import run_folder
 
 
@@ -31,14 +36,34 @@ def test_files_hold_exact_ids_in_order(spark, odd_documents, vocabulary_file, mo
     monkeypatch.setattr(token_files, "SEGMENT_IDS", 3000)
     path = run_folder(spark, "token_files_test")
     token_files.write_token_files(spark, odd_documents, path, vocabulary_file)
-    tokenizer, start = Tokenizer.from_file(vocabulary_file), 0
+    tokenizer = Tokenizer.from_file(vocabulary_file)
     got = token_files.read_token_files(spark, path).orderBy("start").collect()
-    rows = sorted(odd_documents.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["text"] is None, r["text"] or ""))
-    assert len(got) == len(rows)
-    for row, doc in zip(got, rows):
+    # Documents with one id may come in any order.
+    expected = []
+    for doc in odd_documents.collect():
         ids = np.array(tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids + [2], "<u4")
-        assert tuple(row) == (doc["doc_id"], start, len(ids), zlib.crc32(ids))
-        start += len(ids)
+        expected.append((doc["doc_id"], len(ids), zlib.crc32(ids)))
+    assert Counter((row["doc_id"], row["n_tokens"], row["ids_crc32"]) for row in got) == Counter(expected)
+    assert [row["doc_id"] for row in got] == sorted((row[0] for row in expected), key=lambda i: (i is None, i or 0))
+    assert [row["start"] for row in got] == [0, *accumulate(row["n_tokens"] for row in got)][:-1]
+
+
+def test_wide_ids_survive():
+    documents = [np.array([1 << 20, 3, 70_000], "<u4"), np.array([2], "<u4")]
+    (segment,) = token_files._pack(0, [1, 2], documents).to_pylist()
+    assert [list(ids) for ids in token_files.unpack(segment["lengths"], segment["blocks"], segment["id_bytes"])] == [[1 << 20, 3, 70_000], [2]]
+
+
+def test_memory_stays_bounded_for_new_words(vocabulary_file):
+    rng = np.random.default_rng(1)
+    # Made-up texts of five million letters in which hardly any word occurs twice.
+    letters = rng.integers(97, 123, 5_000_000).astype(np.uint8)
+    letters[::9] = 32
+    texts = pa.array([letters.tobytes().decode()[at:at + 250_000] for at in range(0, 5_000_000, 250_000)])
+    encoder = token_files.WordEncoder(read_vocabulary(vocabulary_file))
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    assert sum(map(len, encoder.encode(texts))) > 1_000_000
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 400_000  # KB
 
 
 def test_damage_is_noticed():

@@ -29,6 +29,7 @@ DISCOUNT = 2.0
 MARGIN = 2.5
 STEM_LETTERS = 4
 EXTRA_WORDS = 20  # added to a text's length, so that one word does not decide a short text
+USUAL_CURVE = (100.0, -2.5)  # slope and intercept as fitted on thousands of examples
 WORDS = re.compile(r"[^\W\d_]+")
 _UNLABELLED, _ORDINARY, _TOXIC = -1, 0, 1
 
@@ -131,6 +132,19 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> tuple[f
     return float(weights[0] / scale), float(weights[1])
 
 
+def fit_curve(rates: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """The logistic curve of held-out examples.
+
+    A few examples may lack a class, or happen to rate toxic texts lower than ordinary ones.  Such a
+    curve would reject everything, so ``USUAL_CURVE`` takes its place.
+    """
+    if len(np.unique(toxic)) == 2:
+        slope, intercept = fit_logistic(rates, toxic)
+        if slope > 0:
+            return slope, intercept
+    return USUAL_CURVE
+
+
 def fit_scorer(spark: SparkSession, docs: DataFrame, labels: DataFrame,
                sample_rows: int = SAMPLE_ROWS) -> Callable[[Column], Column]:
     """Fit both models and return the score of a text column, a probability from 0 to 1.
@@ -161,14 +175,14 @@ def fit_scorer(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     lexicon = spark.sparkContext.broadcast((dict(zip(kept["word"][seen], kept["ratio"][seen])),
                                             dict(zip(kept["stem"][~seen], kept["ratio"][~seen]))))
     held = known.filter("held").select("toxic", _rate(lexicon)(F.col("text")).alias("rate")).toPandas()
-    slope, intercept = fit_logistic(held["rate"].to_numpy(), held["toxic"].to_numpy(float))
+    slope, intercept = fit_curve(held["rate"].to_numpy(), held["toxic"].to_numpy(float))
     return lambda text: 1 / (1 + F.exp(-(_rate(lexicon)(text) * slope + intercept)))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose toxicity score stays below ``threshold``."""
     score = fit_scorer(spark, docs, labels)
-    return docs.withColumn("_score", score(F.col("text"))).filter(F.col("_score") < threshold).drop("_score")
+    return docs.filter(score(F.col("text")) < threshold)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:

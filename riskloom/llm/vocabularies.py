@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 WORD_START = re.compile(r" (?<=[^ ▁] )(?=\S)")
 LOT_CHARS = 1_000_000
 ENCODED_WORDS = 5_000
-REMEMBERED_CHARS = 4_000_000
+REMEMBERED_CHARS = 2_000_000
 
 
 def vocabulary_path(name: str, path: str | None = None) -> str:

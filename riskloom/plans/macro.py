@@ -14,7 +14,7 @@ from riskloom.operators import options as opt
 from riskloom.plans.indicators import load_bars
 from riskloom.plans.options import MARKET_INDEX
 from riskloom.session import run_folder
-from riskloom.sources import keyed_table
+from riskloom.sources import versioned_table
 from riskloom.sources.exports import write_csv_export
 from riskloom.sources.tables import (MACRO_HISTORY, OPTION_CONTRACTS, QUOTES,
                                      YIELD_OBSERVATIONS, read_history, read_table)
@@ -81,7 +81,7 @@ def macro_rows(spark: SparkSession, data_dir: str, start=CALENDAR_START, end=CAL
 def store_macro(spark: SparkSession, rows: DataFrame, path: str) -> dict[str, int]:
     """Upsert by date: a rerun replaces the whole row, NULLs included."""
     rows = rows.withColumn("year", F.year("date"))
-    return keyed_table.upsert(spark, rows, path, ["date"], partition_by="year")
+    return versioned_table.upsert(spark, rows, path, ["date"], partition_by="year")
 
 
 def build_macro_features(spark: SparkSession, data_dir: str, start=CALENDAR_START,
@@ -89,7 +89,7 @@ def build_macro_features(spark: SparkSession, data_dir: str, start=CALENDAR_STAR
     """Compute every day's macro snapshot in one job and upsert it by date."""
     path = table_path or f"{run_folder(spark, 'macro_features')}/silver_macro_features"
     store_macro(spark, macro_rows(spark, data_dir, start, end), path)
-    return spark.read.parquet(path).select(*MACRO_COLUMNS)
+    return versioned_table.read(spark, path).select(*MACRO_COLUMNS)
 
 
 def latest_macro_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from riskloom.functions.rules import gamma_level
 from riskloom.operators import options as opt
 from riskloom.operators.ordering import global_position
 from riskloom.session import run_folder
-from riskloom.sources import keyed_table
+from riskloom.sources import keyed_table, versioned_table
 from riskloom.sources.tables import OPTION_CONTRACTS, QUOTES, read_table
 
 # The broad index fund whose options stand in for the market.
@@ -52,7 +52,7 @@ def options_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_options(spark: SparkSession, rows: DataFrame, path: str) -> dict[str, int]:
     """Upsert by (ticker, date): a new row replaces the stored one whole."""
     rows = rows.withColumn("month_key", keyed_table.month_key("date"))
-    return keyed_table.upsert(spark, rows, path, ["ticker", "date"], partition_by="month_key")
+    return versioned_table.upsert(spark, rows, path, ["ticker", "date"], partition_by="month_key")
 
 
 def build_options_gamma(spark: SparkSession, data_dir: str,
@@ -69,7 +69,7 @@ def build_options_gamma(spark: SparkSession, data_dir: str,
     chained = read_table(spark, data_dir, OPTION_CONTRACTS).select("ticker").distinct()
     (quoted.join(chained, "ticker", "left_anti").write.mode("errorifexists")
      .parquet(f"{folder}/tickers_without_chain"))
-    return spark.read.parquet(path).select(*OPTIONS_COLUMNS)
+    return versioned_table.read(spark, path).select(*OPTIONS_COLUMNS)
 
 
 def upsert_report(stored: DataFrame, earlier_keys: DataFrame, new_keys: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def options_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{run_folder(spark, 'options_report')}/silver_options_gamma"
     store_options(spark, options_table(spark, data_dir), path)
-    return report_rows(spark.read.parquet(path))
+    return report_rows(versioned_table.read(spark, path))
 
 
 def market_put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from riskloom.plans import indicators as indicator_plans
 from riskloom.plans import macro as macro_plans
 from riskloom.plans import options as options_plans
 from riskloom.plans import sentiment as sentiment_plans
+from riskloom.sources import versioned_table
 from riskloom.sources.tables import MACRO_HISTORY, OPTION_CONTRACTS, PRICE_HISTORY, read_history, read_table
 
 
@@ -41,7 +42,7 @@ class FeatureTables:
 
 
 def refresh_features(spark: SparkSession, data_dir: str, tables: FeatureTables, since: dt.date,
-                     until: dt.date = macro_plans.CALENDAR_END) -> dict[str, int]:
+                     until: dt.date) -> dict[str, int]:
     """Add what landed since the last run to the stored tables; return the rows written to each.
 
     Indicator rows are added for every (ticker, date) not stored yet, late bars of old days
@@ -69,5 +70,5 @@ def stored_training_rows(spark: SparkSession, data_dir: str, tables: FeatureTabl
     sentiment = sent.daily_features(spark.read.parquet(tables.sentiment),
                                     sentiment_plans.load_articles(spark, data_dir))
     macro = feat.macro_union(mac.history_regimes(read_history(spark, data_dir, MACRO_HISTORY)),
-                             spark.read.parquet(tables.macro))
-    return feat.training_rows(feat.join_features(technical, sentiment, macro, spark.read.parquet(tables.options)))
+                             versioned_table.read(spark, tables.macro))
+    return feat.training_rows(feat.join_features(technical, sentiment, macro, versioned_table.read(spark, tables.options)))

@@ -29,7 +29,7 @@ def month_key(date_col: str = "date"):
     return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -37,7 +37,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -57,7 +57,7 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
 
 def _has_data_file(spark: SparkSession, path: str) -> bool:
     """Whether the table holds a visible data file; the listing stops at the first one."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = filesystem(spark, path)
     root = jpath.toUri().getPath().rstrip("/")
     files = fs.listFiles(jpath, True)
     while files.hasNext():
@@ -80,13 +80,13 @@ def declare(spark: SparkSession, path: str, schema: str, partition_by: str | Non
     writer.parquet(path)
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
+def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same call."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = filesystem(spark, path)
     fs.delete(jpath, True)
 
 
-def _write(rows: DataFrame, path: str, mode: str, keys: list[str], partition_by: str | None,
+def write_rows(rows: DataFrame, path: str, mode: str, keys: list[str], partition_by: str | None,
            written: Observation | None = None) -> None:
     """Write rows sorted by key, in few files per table partition.
 
@@ -125,7 +125,7 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list
             if arrival:
                 known &= F.col(f"_old_{arrival}") <= F.col(arrival)
             new = rows.join(old, known, "left_anti")
-        _write(new, path, "append", keys, partition_by, inserted)
+        write_rows(new, path, "append", keys, partition_by, inserted)
     finally:
         rows.unpersist()
     return {"offered": offered, "inserted": int(inserted.get["n"])}
@@ -141,7 +141,7 @@ def upsert(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     offered = Observation("offered")
     rows = rows.observe(offered, F.count(F.lit(1)).alias("n"))
     if stored is None:
-        _write(rows, path, "errorifexists", keys, partition_by)
+        write_rows(rows, path, "errorifexists", keys, partition_by)
         return {"offered": int(offered.get["n"])}
     touched = rows.select(partition_by).distinct()
     kept = (stored.join(touched, partition_by, "left_semi")
@@ -149,10 +149,10 @@ def upsert(spark: SparkSession, rows: DataFrame, path: str, keys: list[str],
     merged = kept.unionByName(rows.select(*stored.columns))
     # Underscore folders are invisible to Parquet readers of the table.
     staging = f"{path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    _write(merged, staging, "errorifexists", keys, partition_by)
+    write_rows(merged, staging, "errorifexists", keys, partition_by)
     # If the swap fails part-way, the staged partitions stay: they hold all rows of the touched ones.
     (spark.read.parquet(staging).select(*stored.columns).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)
     return {"offered": int(offered.get["n"])}

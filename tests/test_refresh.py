@@ -8,7 +8,7 @@ import pytest
 from riskloom.plans import refresh, training
 from riskloom.sources.tables import MACRO_HISTORY, PRICE_HISTORY, read_history
 
-START, CUT = dt.date(2021, 1, 4), dt.date(2025, 12, 1)
+START, CUT, END = dt.date(2021, 1, 4), dt.date(2025, 12, 1), dt.date(2025, 12, 31)
 
 
 def _rows(frame):
@@ -18,7 +18,7 @@ def _rows(frame):
 def test_training_from_stored_tables(spark, small_dir, scratch):
     tables = refresh.FeatureTables.under(scratch)
     first = refresh.refresh_features(spark, small_dir, tables, START, CUT - dt.timedelta(days=1))
-    second = refresh.refresh_features(spark, small_dir, tables, CUT)
+    second = refresh.refresh_features(spark, small_dir, tables, CUT, END)
     assert first["indicators"] > 0 and first["sentiment"] > 0
     assert second["indicators"] == second["sentiment"] == 0 and second["options"] > 0 and second["macro"] == 23
     stored = _rows(refresh.stored_training_rows(spark, small_dir, tables))
@@ -26,7 +26,7 @@ def test_training_from_stored_tables(spark, small_dir, scratch):
     assert stored[["ticker", "date"]].equals(fresh[["ticker", "date"]])
     for name in training.TRAINING_COLUMNS[2:]:
         assert stored[name].to_numpy() == pytest.approx(fresh[name].to_numpy(), rel=1e-9, abs=1e-9), name
-    refresh.refresh_features(spark, small_dir, tables, CUT)
+    refresh.refresh_features(spark, small_dir, tables, CUT, END)
     assert _rows(refresh.stored_training_rows(spark, small_dir, tables)).equals(stored)
 
 

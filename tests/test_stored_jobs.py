@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from riskloom.plans import indicators, macro, options
+from riskloom.sources import versioned_table
 from riskloom.sources.exports import PRICE_HISTORY_SCHEMA, read_csv_history
 
 
@@ -33,7 +34,7 @@ def test_options_and_macro_upserts_repeat_cleanly(spark, small_dir, scratch):
     # A rerun with the volatility feed down replaces whole rows, NULLs included.
     down = macro.macro_rows(spark, small_dir, start=m1.date.iloc[-5], vix_feed=False)
     macro.store_macro(spark, down, mpath)
-    m2 = spark.read.parquet(mpath).toPandas().sort_values("date").reset_index(drop=True)
+    m2 = versioned_table.read(spark, mpath).toPandas().sort_values("date").reset_index(drop=True)
     assert len(m2) == len(m1)
     assert m2.vix.iloc[-5:].isna().all() and m2.vix.iloc[:-5].equals(m1.vix.iloc[:-5])
 

@@ -14,6 +14,8 @@ from riskloom.operators import indicators as ind
 from riskloom.session import run_folder
 from riskloom.sources import keyed_table
 from riskloom.sources.tables import QUOTES, read_table
+from riskloom.streaming import live_indicators
+from riskloom.streaming.topic_ingest import topic_stream
 
 
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +152,13 @@ def build_technical_indicators(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path).select("ticker", "date", *ind.INDICATOR_COLUMNS)
 
 
+def stream_technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the bar records as a stream and keep their indicators current; return the live table."""
+    tables = live_indicators.LiveTables.under(run_folder(spark, "live_indicators"))
+    live_indicators.follow_bars(topic_stream(spark, data_dir), tables)
+    return live_indicators.live_indicators(spark, tables)
+
+
 def indicator_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the stored indicator table built from ``data_dir``."""
     return summarize_indicators(build_technical_indicators(spark, data_dir))

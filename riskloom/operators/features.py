@@ -161,6 +161,31 @@ def forward_fill(df: DataFrame, cols, partition: str = "ticker", order: str = "d
     return out
 
 
+def global_fill(df: DataFrame, cols, order: tuple[str, ...] = ("ticker", "date")) -> DataFrame:
+    """Each NULL takes the nearest value before it in one order over all rows, else the first after it.
+
+    Values cross tickers, and later dates can fill earlier ones, so this is only for reproducing data
+    that was filled this way; training rows use ``forward_fill``.  Rows are dealt to range partitions,
+    each filled by itself; what a partition lacks comes from the last values of those before it.
+    """
+    dealt = (df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+             .checkpoint())  # partition numbers must not change between the two passes
+    place = F.struct(*order)
+    ends = dealt.groupBy("_part").agg(
+        *(f(F.when(F.col(c).isNotNull(), F.col(c)), F.when(F.col(c).isNotNull(), place)).alias(f"{name}_{c}")
+          for c in cols for name, f in (("_first", F.min_by), ("_last", F.max_by))))
+    # One row per partition, whatever the number of rows.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.orderBy("_part").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    carried = ends.select("_part", *(
+        F.coalesce(F.last(f"_last_{c}", ignorenulls=True).over(before),
+                   F.first(f"_first_{c}", ignorenulls=True).over(after)).alias(f"_near_{c}") for c in cols))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (dealt.join(F.broadcast(carried), "_part")
+            .select(*(F.coalesce(F.last(c, ignorenulls=True).over(inside), f"_near_{c}").alias(c) if c in cols else c
+                      for c in df.columns)))
+
+
 def with_label(joined: DataFrame) -> DataFrame:
     """Adds var_95 and label_date from the next row of the same ticker; drops unlabelled rows.
 

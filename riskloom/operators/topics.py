@@ -276,10 +276,11 @@ def bronze_news_rows(records: DataFrame) -> DataFrame:
 
 
 def bronze_news_from(news_ev: DataFrame, *extra: str) -> DataFrame:
-    """Bronze news rows from already validated news events; ``extra`` may ask for arrival."""
+    """Bronze news rows from already validated news events; ``extra`` names more columns to keep, such as arrival."""
     valid = news_ev.where(F.col("reject_reason").isNull())
     rows = _first_arrival(valid, ["url"], ["ticker", "title", "description", "source",
-                                           "author", "published_at", "ingested_at"])
+                                           "author", "published_at", "ingested_at",
+                                           *(name for name in extra if name != "arrival")])
     return rows.withColumn("news_id", news_id(F.col("url"))).select(*BRONZE_NEWS_COLUMNS, *extra)
 
 

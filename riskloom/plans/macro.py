@@ -15,7 +15,7 @@ from riskloom.plans.indicators import load_bars
 from riskloom.plans.options import MARKET_INDEX
 from riskloom.session import run_folder
 from riskloom.sources import versioned_table
-from riskloom.sources.exports import write_csv_export
+from riskloom.sources.exports import PRICE_HISTORY_SCHEMA, check_csv_history, write_csv_export
 from riskloom.sources.tables import (MACRO_HISTORY, OPTION_CONTRACTS, QUOTES,
                                      YIELD_OBSERVATIONS, read_history, read_table)
 
@@ -141,6 +141,20 @@ def backfill_price_history(spark: SparkSession, data_dir: str, end=CALENDAR_END,
     return out
 
 
+def import_price_history(spark: SparkSession, csv_path: str, history_path: str, rejects_path: str) -> DataFrame:
+    """Read an exported price history back in; return every record with its reject_reason.
+
+    Accepted records are stored at ``history_path`` for the training jobs, rejected ones at
+    ``rejects_path`` with their text; both must be new.
+    """
+    folder = run_folder(spark, "price_history_import")
+    check_csv_history(spark, csv_path, PRICE_HISTORY_SCHEMA).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    rows.where("reject_reason IS NULL").drop("reject_reason", "raw").write.parquet(history_path)
+    rows.where("reject_reason IS NOT NULL").select("reject_reason", "raw").write.parquet(rejects_path)
+    return rows.drop("raw")
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 VIX_SERIES_SQL = """
 WITH ranked AS (

@@ -79,6 +79,11 @@ def fill_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.forward_fill(feature_join(spark, data_dir), set(feat.FEATURES))
 
 
+def fill_features_globally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined features filled in one order across all tickers, as older models were trained on."""
+    return feat.global_fill(feature_join(spark, data_dir), list(feat.FEATURES))
+
+
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with label_date (not saved)."""
     return feat.training_rows(feature_join(spark, data_dir))

@@ -141,3 +141,13 @@ def test_lexicon_falls_back_to_stems():
     lexicon = toxicity.Lexicon({"scumbag": 5.0, "scumble": 0.0}, {"scum": 3.0})
     assert [lexicon[w] for w in ("scumbag", "scumble", "scummy", "other")] == [5.0, 0.0, 3.0, 0.0]
     assert pd.Series([None, ""]).map(lexicon.rate).tolist() == [0.0, 0.0]
+
+
+def test_few_labels_reject_nothing(spark, documents):
+    rng = random.Random(8)
+    docs = documents([(i, sentence(rng, "en", 80)) for i in range(40)])
+    for count in (1, 2, 4, 10):
+        labels = spark.createDataFrame([(i, i % 2) for i in range(count)], "doc_id long, toxic int")
+        score = toxicity.fit_scorer(spark, docs, labels)
+        assert all(0 <= row["s"] <= 1 for row in docs.select(score(docs["text"]).alias("s")).collect())
+        assert toxicity.drop_toxic(spark, docs, labels).count() >= 35

@@ -30,6 +30,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def free_name(rows: DataFrame, wish: str) -> str:
+    """A name for a helper column: ``wish``, made longer while a column of ``rows`` has it."""
+    taken = {name.lower() for name in rows.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def running_totals(rows: DataFrame, order: list[Column], totals: dict[str, Column],
                    with_peers: bool) -> DataFrame:
     """Add running totals over all rows of a table in one global order.

@@ -11,6 +11,7 @@ as overlapping passages, each with edits of its own, so that a copied part is fo
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,11 +24,11 @@ from riskloom.llm.common import read_table
 
 Q = 8
 MAX_EDIT_RATIO = 0.1
-WHOLE_WORDS = 60  # longer items are cut into parts
-PART_WORDS = 40  # the next part begins half as far on, so 60 copied words always hold a part
+PART_WORDS = 30  # longer items are also searched in parts; the next begins half as far on, so 45 copied words hold one
 WORD = r"\S{1,16}"  # longer words count as several, also in scripts without spaces
 BLOCK_CHARS = 4_000_000  # benchmark text that one index holds; more text means more indexes
 PIECE = 1 << 20  # letters of a document looked at together
+MATCHES = 1 << 20  # shared q-grams counted together
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -49,7 +50,7 @@ def item_parts(text: str) -> list[str]:
     """Overlapping passages of ``PART_WORDS`` words that cover a long text; none for others."""
     words = [m.span() for m in re.finditer(WORD, text)]
     last = len(words) - PART_WORDS
-    starts = [*range(0, last, PART_WORDS // 2), last] if len(words) > WHOLE_WORDS else []
+    starts = [*range(0, last, PART_WORDS // 2), last] if last > 0 else []
     return [text[words[at][0]:words[at + PART_WORDS - 1][1]] for at in starts]
 
 
@@ -65,7 +66,7 @@ class PassageIndex:
         self.items = [(key, letters) for key, _, _, letters in pieces]
         self.owner = [owner for _, owner, _, _ in pieces]
         self.is_part = [is_part for _, _, is_part, _ in pieces]
-        lengths = np.array([len(letters) for _, letters in self.items], np.int64)
+        self.lengths = lengths = np.array([len(letters) for _, letters in self.items], np.int64)
         # The bound must stay positive: short passages get a smaller edit budget.
         self.edits = np.minimum((lengths * max_edit_ratio).astype(np.int64), (lengths - Q) // Q)
         self.least = lengths - Q + 1 - self.edits * Q
@@ -106,8 +107,12 @@ class PassageIndex:
         if not found:
             return []
         places, out = np.flatnonzero(kept), []
+        taken: dict[int, list[tuple[int, int]]] = {}  # disjoint spans of each passage, in order
         for edits, item, start, end in sorted(found, key=lambda hit: (self.is_part[hit[1]], hit)):
-            if all(self.owner[item] != self.owner[other] or end <= s or start >= e for _, other, s, e in out):
+            spans = taken.setdefault(self.owner[item], [])
+            at = bisect_left(spans, (start, end))
+            if (at == 0 or spans[at - 1][1] <= start) and (at == len(spans) or spans[at][0] >= end):
+                spans.insert(at, (start, end))
                 out.append((edits, item, start, end))
         return [(self.items[item][0], int(places[start]), int(places[end - 1]) + 1, edits)
                 for edits, item, start, end in sorted(out, key=lambda hit: hit[2:])]
@@ -120,17 +125,34 @@ class PassageIndex:
         rank = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
         shared = self.hashes[rank] == hashes[at]
         at, rank = at[shared], rank[shared]
-        times = self.count[rank]
-        entry = np.repeat(self.first[rank] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-        item = self.item[entry]
-        band = (np.repeat(at, times) - self.position[entry]) // (self.edits[item] + 1)
-        keys, counts = np.unique(np.concatenate([item << 40 | band + (1 << 32), item << 40 | band - 1 + (1 << 32)]),
-                                 return_counts=True)
-        for key in keys[counts >= self.least[keys >> 40]].tolist():
+        for key in self._full_bands(at, rank):
             item, width = key >> 40, int(self.edits[key >> 40]) + 1
             low = start + ((key & (1 << 40) - 1) - (1 << 32)) * width - width
             yield from self._aligned(letters, item, low, 4 * width)
 
+    def _full_bands(self, at: np.ndarray, rank: np.ndarray) -> Iterator[int]:
+        """Bands (item and number in one key) with enough shared q-grams.
+
+        A repetitive text shares each q-gram with many places of a repetitive passage.  They are
+        counted in lots, in text order; a band is settled once the text has moved past it.
+        """
+        times = self.count[rank]
+        lots = np.flatnonzero(np.diff((np.cumsum(times) - 1) // MATCHES, prepend=-1)).tolist()
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for first, last in zip(lots, [*lots[1:], len(at)]):
+            n = times[first:last]
+            entry = np.repeat(self.first[rank[first:last]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            item = self.item[entry]
+            band = (np.repeat(at[first:last], n) - self.position[entry]) // (self.edits[item] + 1) + (1 << 32)
+            new, times_new = np.unique(np.concatenate([item << 40 | band, item << 40 | band - 1]), return_counts=True)
+            keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, times_new])).astype(np.int64)
+            item = keys >> 40
+            past = ((keys & (1 << 40) - 1) - (1 << 32) + 2) * (self.edits[item] + 1) + self.lengths[item]
+            settled = past <= at[last] if last < len(at) else np.ones(len(keys), bool)
+            yield from keys[settled & (counts >= self.least[item])].tolist()
+            keys, counts = keys[~settled], counts[~settled]
+
     def _aligned(self, letters: np.ndarray, item: int, low: int, width: int) -> Iterator[tuple]:
         """Best alignment of a passage that starts within ``width`` letters from ``low``."""
         passage, most = self.items[item][1], int(self.edits[item])
@@ -188,7 +210,7 @@ def leaked_passages(spark: SparkSession, benchmark: DataFrame, text: Column,
     letters, which name nothing.
     """
     # Parts overlap by half: with the whole, a long item is indexed three times.
-    times = F.when(F.regexp_count("text", F.lit(WORD)) > WHOLE_WORDS, 3).otherwise(1)
+    times = F.when(F.regexp_count("text", F.lit(WORD)) > PART_WORDS, 3).otherwise(1)
     chars = benchmark.agg(F.sum(F.length("text") * times)).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS) or 1
     kind = benchmark.schema["item_id"].dataType.simpleString()
@@ -210,8 +232,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage."""
-    return (docs.withColumn("_leaks", leaked_passages(spark, benchmark, F.col("text")))
-            .filter(F.size("_leaks") == 0).drop("_leaks"))
+    return docs.filter(F.size(leaked_passages(spark, benchmark, F.col("text"))) == 0)
 
 
 def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:

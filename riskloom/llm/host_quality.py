@@ -25,6 +25,7 @@ MAX_REPEATED_PERCENT = 50
 MAX_SYMBOLS_PER_WORD = 0.5
 MAX_DUPLICATE_LINES = 0.5
 MAX_HOST_FAILURE = 0.5
+MOST_PRIOR_DOCS = 1e6  # weight of the prior where hosts do not differ beyond chance
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
@@ -82,17 +83,26 @@ def host_verdicts(checked: DataFrame) -> DataFrame:
     """Shrunken failure rate of each rule per host, and whether the host is rejected.
 
     The beta prior of a rule has the mean of all documents; its weight, in documents, follows
-    from how much the hosts' rates differ beyond chance (method of moments).
+    from how much the hosts' rates differ beyond chance (method of moments): the squared
+    deviations, weighted by documents, less what equal hosts would show.  Where nothing is left,
+    as with hosts of one document each, every host gets about the mean.
     """
     names = list(rules())
     hosts = checked.groupBy("host").agg(F.count("*").alias("docs"), *(F.count_if(name).alias(name) for name in names))
-    spread = hosts.agg(*(value for name in names for value in (
-        (F.sum(name) / F.sum("docs")).alias(f"{name}_mean"),
-        F.var_pop(F.col(name) / F.col("docs")).alias(f"{name}_var")))).first()
+    sums = hosts.agg(F.count("*").alias("hosts"), F.sum("docs").alias("docs"),
+                     F.sum(F.col("docs").cast("double") ** 2).alias("squares"),
+                     *(F.sum(name).alias(name) for name in names),
+                     *(F.sum(F.col(name).cast("double") ** 2 / F.col("docs")).alias(f"{name}_squares") for name in names)).first()
     rates = {}
     for name in names:
-        mean, var = spread[f"{name}_mean"] or 0.0, spread[f"{name}_var"] or 0.0
-        weight = min(max(mean * (1 - mean) / var - 1, 1.0), 1e6) if var else 1e6
+        mean = sums[name] / sums["docs"] if sums["docs"] else 0.0
+        weight = MOST_PRIOR_DOCS
+        if 0 < mean < 1:
+            by_chance = sums["hosts"] - 1
+            beyond = (sums[f"{name}_squares"] - sums[name] * mean) / (mean * (1 - mean)) - by_chance
+            possible = sums["docs"] - sums["squares"] / sums["docs"] - by_chance
+            if beyond > 0 and possible > 0:
+                weight = min(max(possible / beyond - 1, 1.0), MOST_PRIOR_DOCS)
         rates[name] = (F.col(name) + mean * weight) / (F.col("docs") + weight)
     return hosts.select("host", "docs", *(rate.alias(f"{name}_rate") for name, rate in rates.items()),
                         (F.greatest(*rates.values()) > MAX_HOST_FAILURE).alias("host_rejected"))

@@ -8,7 +8,6 @@ apart turns its outputs into honest probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,7 +25,6 @@ RATE, SMOOTH, L1, L2 = 1.0, 1.0, 1e-3, 1e-4
 SCALE = 30.0  # brings relative frequencies near one, where the penalties are meant to act
 PIECE = 1 << 20  # characters hashed at once
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -140,7 +138,7 @@ def fit_language_model(spark: SparkSession, labelled: DataFrame,
         weights = shared.value
 
         def of_text(text: str | None) -> tuple[str, float]:
-            if not names or not text or not LETTER.search(text):
+            if not names or not text or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0
             # The model is linear: adding up weights gives the same as counting n-grams first.
             logits, runs = np.zeros(len(names)), 0

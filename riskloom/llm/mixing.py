@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import read_table, running_totals, word_count
+from riskloom.llm.common import free_name, read_table, running_totals, word_count
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
@@ -99,14 +99,15 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, budget_
 
 
 def mix_documents(docs: DataFrame, seed: int = 7, **settings) -> DataFrame:
-    """The mixed documents themselves: each row of ``docs`` repeated as often as the mix takes it."""
+    """The mixed documents themselves: each row of ``docs`` repeated as often as the mix takes it.
+
+    All columns are kept, whatever their names.
+    """
+    key, copies = free_name(docs, "mix_key"), free_name(docs, "copies")
     plan = (plan_mix(docs, seed=seed, **settings).filter("copies > 0")
-            .select(F.col("mix_key").alias("_mix_key"), F.col("copies").alias("_copies"))
-            .dropDuplicates(["_mix_key"]))
-    keyed = docs.withColumn("_mix_key", F.xxhash64("doc_id", "source", "text", F.lit(seed)))
-    return (keyed.join(plan, "_mix_key")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+            .select(F.col("mix_key").alias(key), F.col("copies").alias(copies)).dropDuplicates([key]))
+    return (docs.withColumn(key, F.xxhash64("doc_id", "source", "text", F.lit(seed))).join(plan, key)
+            .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(key, copies))
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,13 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 SAMPLE_ROWS = 20_000  # documents that examples are taken from
 EXAMPLE_ROWS = 3_000  # tagged word sequences that the model is fitted on
-NEAR = 60  # characters around a digit or @ that are tagged; longer words are left out
-SEQUENCE_WORDS = 32
+NEAR = 60  # characters around a digit or @ that are tagged, up to the ends of their words
+SEQUENCE_WORDS = 32  # decoded together; longer runs are decoded in overlapping sequences
 FEATURES = 1 << 14
 STEPS, RATE, PENALTY = 120, 0.2, 1e-4
 TRIGGER = re.compile(r"[0-9@]+")
+SPACE = re.compile(r"\s")
+WORD = re.compile(r"\S+")
 NOT_DIGIT = re.compile(r"[^0-9]")
 LEAST_DIGITS = 6  # of a number in one word with another; fewer are the other's port or extension
 EDGES = " \t\r\n.,;:!?*#$%&\"'<>|"
@@ -102,28 +104,42 @@ def word_features(words: list[str], shapes: _Shapes) -> np.ndarray:
     return np.array([[zlib.crc32(f.encode("utf-8", "surrogatepass")) % FEATURES for f in row] for row in rows])
 
 
-def word_sequences(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Spans of the words around digits and @ signs, in sequences of bounded length."""
+def word_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Spans of the words around digits and @ signs, one list for each stretch of the text."""
     areas: list[list[int]] = []
     for m in TRIGGER.finditer(text):
-        start, end = max(0, m.start() - NEAR), min(len(text), m.end() + NEAR)
-        if areas and start <= areas[-1][1]:
+        reached = areas[-1][1] if areas else 0
+        if areas and m.end() + NEAR <= reached:
+            continue
+        start = max(reached, m.start() - NEAR)
+        while start > reached and not text[start - 1].isspace():
+            start -= 1
+        space = SPACE.search(text, m.end() + NEAR)
+        end = space.start() if space else len(text)
+        if areas and start <= reached + 1:
             areas[-1][1] = end
         else:
             areas.append([start, end])
     for start, end in areas:
-        words = [m.span() for m in re.compile(r"\S+").finditer(text, start, end)]
-        if words and words[0][0] == start > 0 and not text[start - 1].isspace():
-            del words[0]  # begins before the area
-        if words and words[-1][1] == end < len(text) and not text[end].isspace():
-            del words[-1]
-        for at in range(0, len(words), SEQUENCE_WORDS):
-            yield words[at:at + SEQUENCE_WORDS]
+        yield [m.span() for m in WORD.finditer(text, start, end)]
+
+
+def overlapping(count: int) -> Iterator[tuple[int, int, int, int]]:
+    """Cut a run of words into sequences (start, stop, first, last).
+
+    Sequences overlap by half; the tags of each count from ``first`` to ``last`` only, so every
+    word is tagged once and with words around it.
+    """
+    half = SEQUENCE_WORDS // 2
+    starts = range(0, max(1, count - half), half)
+    for start in starts:
+        yield (start, min(count, start + SEQUENCE_WORDS), start and start + half // 2,
+               count if start == starts[-1] else start + half + half // 2)
 
 
 def _tagged_words(text: str | None) -> list[dict]:
     out, spans = [], pattern_spans(text) if text else []
-    for words in word_sequences(text or ""):
+    for words in (run[at:at + SEQUENCE_WORDS] for run in word_runs(text or "") for at in range(0, len(run), SEQUENCE_WORDS)):
         tags = [next((kind + 1 for s, kind, e in spans if s < end and e > start), 0) for start, end in words]
         out.append({"words": [text[start:end] for start, end in words], "tags": tags})
     return out
@@ -248,13 +264,18 @@ def personal_data(spark: SparkSession, examples: DataFrame) -> Callable[[Column]
             texts = [text or "" for text in texts]
             formed = [checked_spans(text) for text in texts]
             spans = [[(*span[:3], False) for span in known if span[3]] for known in formed]
-            places = [(i, words) for i, text in enumerate(texts) for words in word_sequences(text) if words]
+            runs = [(i, run) for i, text in enumerate(texts) for run in word_runs(text)]
+            tags = [np.zeros(len(run), np.int8) for _, run in runs]
+            places = [(r, *part) for r, (_, run) in enumerate(runs) for part in overlapping(len(run))]
             for at in range(0, len(places), 2_000):
                 part = places[at:at + 2_000]
-                found = viterbi(*model.value, [word_features([texts[i][s:e] for s, e in words], shapes) for i, words in part])
-                for (i, words), tags in zip(part, found):
-                    if tags.any():
-                        spans[i] += [(*span, True) for span in _added(texts[i], words, tags, formed[i])]
+                found = viterbi(*model.value, [word_features([texts[runs[r][0]][s:e] for s, e in runs[r][1][start:stop]], shapes)
+                                               for r, start, stop, _, _ in part])
+                for (r, start, _, first, last), decoded in zip(part, found):
+                    tags[r][first:last] = decoded[first - start:last - start]
+            for (i, run), tagged in zip(runs, tags):
+                if tagged.any():
+                    spans[i] += [(*span, True) for span in _added(texts[i], run, tagged, formed[i])]
             yield pd.Series([[{"kind": KINDS[kind], "start": start, "end": end, "learned": learned}
                               for start, kind, end, learned in sorted(found)] for found in spans], dtype=object)
 
@@ -286,4 +307,5 @@ def privacy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     formed = F.filter("spans", lambda s: ~s["learned"])
     return (found.withColumn("formed", formed)
             .select("doc_id", *map(count, KINDS),
-                    F.sha2(listed(F.col("formed")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")))
+                    F.sha2(listed(F.col("formed")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                    F.size("spans").cast("long").alias("n_spans")))

@@ -7,18 +7,21 @@ differ by no more than about one document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import read_table, running_totals
+from riskloom.llm.common import free_name, read_table, running_totals
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
-    return docs.select("*", size.alias("_size"), F.coalesce(F.crc32("text"), F.lit(0)).alias("_crc"))
+def _size() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
+
+
+def _checksum() -> Column:
+    return F.coalesce(F.crc32("text"), F.lit(0))
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -29,7 +32,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     size; null ids come last.  A document larger than a shard's share stays whole and may
     leave a neighbour empty.
     """
-    rows = _keyed(docs).select("doc_id", F.col("_size").alias("size"), F.col("_crc").alias("text_crc32"))
+    rows = docs.select("doc_id", _size().alias("size"), _checksum().alias("text_crc32"))
     order = [F.asc_nulls_last("doc_id"), F.asc("text_crc32"), F.asc("size")]
     placed = running_totals(rows, order, {"bytes_before": F.col("size"), "rows_before": F.lit(1)}, with_peers=False)
     total = rows.agg(F.sum("size")).first()[0] or 1
@@ -45,10 +48,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """The documents with their shard, ready to be written with ``partitionBy("shard")``.
 
     Shards are ranges of one order, so the first key of each shard is enough to place a
-    document: texts are not shuffled.  Rows that tie in every key stay in one shard.
+    document: texts are not shuffled.  Rows that tie in every key stay in one shard.  All
+    columns are kept; one that is called ``shard`` already becomes ``former_shard``.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("_crc").alias("crc"),
-                   F.col("_size").alias("size"))
+    place = free_name(docs, "place")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), _checksum().alias("crc"),
+                   _size().alias("size"))
     cuts = (assign_shards(docs, shards).filter("shard > 0").groupBy("shard")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"),
                                 F.col("text_crc32").alias("crc"), "size")).alias("key"))
@@ -58,8 +63,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         first = F.struct(*(F.lit(cut["key"][name]).cast(kind).alias(name) for name, kind in
                            (("no_id", "boolean"), ("doc_id", docs.schema["doc_id"].dataType),
                             ("crc", "long"), ("size", "long"))))
-        shard = F.when(key >= first, F.lit(cut["shard"])).otherwise(shard)
-    return _keyed(docs).select(*docs.columns, shard.cast("int").alias("shard"))
+        shard = F.when(F.col(place) >= first, F.lit(cut["shard"])).otherwise(shard)
+    return (docs.withColumn(place, key).withColumnRenamed("shard", free_name(docs, "former_shard"))
+            .withColumn("shard", shard.cast("int")).drop(place))
 
 
 def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import read_table
+from riskloom.llm.common import free_name, read_table
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -128,16 +128,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     """Keep exactly one document of each group, the one with the smallest doc_id.
 
     Null ids come last, and rows with one id go by the digest of their text: missing or
-    repeated ids never merge documents of different groups.
+    repeated ids never merge documents of different groups.  All columns are kept, whatever
+    their names.
     """
+    name = free_name(docs, "row_key")
     # Equal keys mean equal texts, hence one group.  As parts of a struct, nulls join nulls.
     key = F.struct(F.col("doc_id").isNull(), "doc_id", F.md5("text"))
     prints = (docs.select(key.alias("_key"), fingerprints(F.col("text"), shingle_words).alias("fp"))
               .groupBy("fp").agg(F.min("_key").alias("_key")).checkpoint())
     roots = connected(similar_pairs(prints.select("fp"))).withColumnRenamed("node", "fp")
     kept = (prints.join(roots, "fp", "left").groupBy(F.coalesce("root", "fp").alias("root"))
-            .agg(F.min("_key").alias("_key")).select("_key"))
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+            .agg(F.min("_key").alias(name)).select(name))
+    return docs.withColumn(name, key).join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 import xxhash
 
+from riskloom.llm import decontamination
 from riskloom.llm.decontamination import PassageIndex, drop_leaks, find_leaks
 from riskloom.llm.simhash import connected, drop_near_duplicates, fingerprint, near_duplicate_groups
 
@@ -105,13 +107,41 @@ def test_copied_parts_of_long_items_are_found():
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(400)]
     index = PassageIndex([(7, " ".join(words)), (8, PASSAGE)])
     for at in range(0, 341, 17):
-        text = "Before it. " + " ".join(words[at:at + 60]) + " After it."
+        text = "Before it. " + " ".join(words[at:at + 45]) + " After it."
         (hit,) = index.find(text)
         assert hit[0] == 7 and hit[3] == 0 and text[hit[1]:hit[2]] in " ".join(words)
     assert index.find(" ".join(words)) == [(7, 0, len(" ".join(words)), 0)]
     assert index.find(" ".join(words[:20])) == []
 
 
+@pytest.mark.parametrize("size", [46, 60, 61, 90])
+def test_copied_parts_are_found_whatever_the_length_of_the_item(size):
+    rng = random.Random(size)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(size)]
+    index = PassageIndex([(7, " ".join(words))])
+    for at in range(size - 44):
+        assert index.find("Before it. " + " ".join(words[at:at + 45]) + " After it.")[0][0] == 7
+
+
+def test_matches_do_not_depend_on_how_many_are_counted_together(monkeypatch):
+    rng = random.Random(12)
+    passages = [(i, "".join(rng.choices("ab", weights=(9, 1), k=60))) for i in range(4)] + [(50, "a" * 100)]
+    texts = ["".join(rng.choices("ab", weights=(9, 1), k=600)) for _ in range(2)] + ["a" * 3_000, " ".join(p for _, p in passages)]
+    index = PassageIndex(passages)
+    at_once = [index.find(text) for text in texts]
+    monkeypatch.setattr(decontamination, "MATCHES", 500)
+    assert [index.find(text) for text in texts] == at_once and at_once[-1]
+
+
+def test_repetitive_texts_need_little_memory():
+    index = PassageIndex([(1, "0" * 300)])
+    tracemalloc.start()
+    found = index.find("0" * 1_000_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500e6 and found[0] == (1, 0, 300, 0) and len(found) > 2_500
+
+
 def test_passage_spans_ignore_case_and_marks(spark, documents, odd_documents):
     bench = spark.createDataFrame([(1, PASSAGE), (2, None), (3, "short"), (1, PASSAGE)], "item_id long, text string")
     text = "Before it. " + PASSAGE.upper().replace(" ", " - ") + "! After \U0001F600."

@@ -23,7 +23,9 @@ def test_language_is_learned(spark, documents, odd_documents):
     assert sum(r["p"]["lang"] == r["lang"] for r in held) >= 98
     assert all(0 <= r["p"]["score"] <= 1 for r in held)
     odd = odd_documents.withColumn("p", predict(language.F.col("text"))).collect()
-    assert {r["p"]["lang"] for r in odd if not re.search(r"[^\W\d_]", r["text"] or "")} == {"und"}
+    assert {r["p"]["lang"] for r in odd if not any(map(str.isalpha, r["text"] or ""))} == {"und"}
+    marks = documents([(1, "½"), (2, "² ①"), (3, "12 _ 3")])
+    assert {r["p"]["lang"] for r in marks.withColumn("p", predict(language.F.col("text"))).collect()} == {"und"}
     nothing = language.fit_language_model(spark, odd_documents.limit(0))
     assert {r["p"]["lang"] for r in odd_documents.withColumn("p", nothing(language.F.col("text"))).collect()} == {"und"}
 
@@ -77,6 +79,29 @@ def test_tagged_runs_lose_only_what_is_found_already():
     assert added("0049 30 12345678", "card") == added("10.0.0.1:8080", "ip") == added("+1 (555) 010-9999", "phone") == []
 
 
+def test_long_runs_are_tagged_without_gaps():
+    for count in range(1, 200):
+        parts = list(personal_data.overlapping(count))
+        assert [i for _, _, first, last in parts for i in range(first, last)] == list(range(count))
+        assert all(start <= first < last <= stop <= start + personal_data.SEQUENCE_WORDS for start, stop, first, last in parts)
+    # Whole words are taken, however long, and near stretches are one run.
+    text = "x" * 500 + "1 " + "word " * 30 + "a@b " + "longword" * 40 + " 7 " + "word " * 60 + "8"
+    runs = [[text[s:e] for s, e in run] for run in personal_data.word_runs(text)]
+    assert all(word in text.split() for run in runs for word in run)
+    assert [sum(any(c in "0123456789@" for c in word) for word in run) for run in runs] == [1, 2, 1]
+
+
+def test_numbers_in_long_lists_stay_whole(documents):
+    # Invented phone numbers in one long list; every third lacks the country code that the pattern needs.
+    texts = [" ".join(f"call {'' if i % 3 else '+'}1 (555) {i:03}-{1000 + i} now" for i in range(at, at + 40)) for at in range(60)]
+    docs = documents(list(enumerate(texts)))
+    find = personal_data.personal_data(docs.sparkSession, personal_data.example_sequences(docs.withColumn(
+        "text", personal_data.F.regexp_replace("text", r"call 1", "call +1"))))
+    for row in docs.select("text", find(docs["text"]).alias("s")).collect():
+        found = [row["text"][s["start"]:s["end"]] for s in row["s"]]
+        assert found == re.findall(r"\+?1 \(555\) \d{3}-\d{4}", row["text"])
+
+
 def test_viterbi_finds_the_best_path():
     rng = personal_data.np.random.default_rng(3)
     emit, move = rng.normal(size=(personal_data.FEATURES, 5)), rng.normal(size=(5, 5))
@@ -117,6 +142,31 @@ def test_bad_hosts_take_their_documents_along(documents, odd_documents):
     assert host_quality.judge_documents(odd_documents.limit(0)).count() == 0
 
 
+def plain_rates(hosts):
+    """Shrunken failure rates of hosts (failures, documents), from the moments of a beta-binomial."""
+    docs, mean = sum(n for _, n in hosts), sum(f for f, _ in hosts) / sum(n for _, n in hosts)
+    deviation = sum(n * (f / n - mean) ** 2 for f, n in hosts) / (mean * (1 - mean))
+    possible = sum(n * (1 - n / docs) for _, n in hosts) - (len(hosts) - 1)
+    overlap = (deviation - (len(hosts) - 1)) / possible if possible > 0 else 0
+    weight = min(max(1 / overlap - 1, 1), 1e6) if overlap > 0 else 1e6
+    return [(f + mean * weight) / (n + weight) for f, n in hosts]
+
+
+def test_host_rates_are_shrunk_by_what_hosts_have_in_common(spark):
+    rng = random.Random(11)
+    tables = [[(int(i < 20), 1) for i in range(400)],
+              [(sum(rng.random() < chance for _ in range(n)), n) for chance, n in ((rng.betavariate(1, 6), rng.randint(1, 60)) for _ in range(80))],
+              [(3, 10)]]
+    for hosts in tables:
+        rows = [(i, f"h{h}", k < f) for h, (f, n) in enumerate(hosts) for i, k in enumerate(range(n))]
+        checked = spark.createDataFrame(rows, "doc_id long, host string, short boolean").withColumns(
+            {name: host_quality.F.lit(False) for name in host_quality.rules() if name != "short"})
+        got = {r["host"]: r for r in host_quality.host_verdicts(checked).collect()}
+        for h, rate in enumerate(plain_rates(hosts)):
+            assert abs(got[f"h{h}"]["short_rate"] - rate) < 1e-6 and got[f"h{h}"]["host_rejected"] == (rate > 0.5)
+    assert max(plain_rates(tables[0])) < 0.06
+
+
 def test_toxic_wording_is_learned(spark, documents, odd_documents):
     # Invented insults: "grobnak" is a stem that takes any ending.
     rng = random.Random(6)

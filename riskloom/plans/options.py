@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import round_half_away
+from riskloom.functions.columns import is_finite, round_half_away
 from riskloom.functions.rules import gamma_level
 from riskloom.operators import options as opt
 from riskloom.operators.ordering import global_position
@@ -15,6 +15,7 @@ from riskloom.sources.tables import OPTION_CONTRACTS, QUOTES, read_table
 
 # The broad index fund whose options stand in for the market.
 MARKET_INDEX = "IXF"
+RANK_DAYS = 364  # days before a snapshot that its 52-week range reaches back
 
 OPTIONS_COLUMNS = ("ticker", "date", "gamma_exposure", "iv_rank", "iv_percentile",
                    "put_call_ratio", "put_skew", "puts_volume", "calls_volume",
@@ -37,6 +38,34 @@ def options_volume_skew(spark: SparkSession, data_dir: str) -> DataFrame:
                     "put_call_ratio", "put_iv", "call_iv", "put_skew"))
 
 
+def implied_volatility_ranks(days: DataFrame) -> DataFrame:
+    """Each day's call_iv within the ticker's own range of the 52 weeks up to it.
+
+    ``days`` has one row per ticker and date.  Adds days, iv_low, iv_high, iv_rank (place in the
+    range, NULL if it is a point) and iv_percentile (share of earlier days below, NULL without any).
+    A window holds at most 365 values.
+    """
+    recent = Window.partitionBy("ticker").orderBy(F.unix_date("date"))
+    year, earlier = recent.rangeBetween(-RANK_DAYS, 0), recent.rangeBetween(-RANK_DAYS, -1)
+    low, high = F.col("iv_low"), F.col("iv_high")
+    below = F.size(F.filter("_earlier", lambda iv: iv < F.col("call_iv")))
+    return (days.withColumns({"days": F.count("*").over(year), "iv_low": F.min("call_iv").over(year),
+                              "iv_high": F.max("call_iv").over(year), "_earlier": F.collect_list("call_iv").over(earlier)})
+            .select("ticker", "date", "days", "call_iv", "iv_low", "iv_high",
+                    F.when(high > low, (F.col("call_iv") - low) * 100 / (high - low)).alias("iv_rank"),
+                    F.when(F.col("days") > 1, below * 100.0 / (F.col("days") - 1)).alias("iv_percentile")))
+
+
+def iv_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker's implied call volatility ranked within its own past year, per snapshot day.
+
+    Days without a finite volatility above 0 are left out.
+    """
+    days = options_volume_skew(spark, data_dir).where(is_finite("call_iv")).select(
+        "ticker", F.col("snapshot_date").alias("date"), F.round("call_iv", 9).alias("call_iv"))
+    return implied_volatility_ranks(days.where("call_iv > 0"))
+
+
 def gamma_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per chain: the volume-weighted IV gamma proxy and its five-level label."""
     stats = opt.chain_stats(load_chain(spark, data_dir))
@@ -147,6 +176,19 @@ SELECT ticker, snapshot_date, CAST(puts AS BIGINT) AS puts_volume, CAST(calls AS
 FROM s
 """
 
+IV_RANK_HISTORY_SQL = f"""
+WITH s AS ({OPTIONS_VOLUME_SKEW_SQL}),
+d AS (
+    SELECT ticker, snapshot_date AS date, round(call_iv, 9) AS call_iv
+    FROM s WHERE isfinite(call_iv) AND round(call_iv, 9) > 0
+)
+SELECT a.ticker, a.date, count(*) AS days, a.call_iv, min(b.call_iv) AS iv_low, max(b.call_iv) AS iv_high,
+       100 * (a.call_iv - min(b.call_iv)) / nullif(max(b.call_iv) - min(b.call_iv), 0) AS iv_rank,
+       100.0 * count(CASE WHEN b.call_iv < a.call_iv THEN 1 END) / nullif(count(*) - 1, 0) AS iv_percentile
+FROM d a JOIN d b ON a.ticker = b.ticker AND b.date BETWEEN a.date - 364 AND a.date
+GROUP BY a.ticker, a.date, a.call_iv
+"""
+
 GAMMA_EXPOSURE_SQL = f"""
 WITH chain AS ({NEAREST_EXPIRY_CHAIN_SQL}),
 c AS (

@@ -1,4 +1,4 @@
-"""Risk studies on bars, news and option chains: VaR backtest, news events, dollar gamma."""
+"""Risk studies on bars, news and option chains: VaR backtest, portfolio VaR, news events, dollar gamma."""
 
 from __future__ import annotations
 
@@ -7,18 +7,22 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import is_present
+from riskloom.functions.columns import is_finite, is_present
 from riskloom.operators import indicators as ind
 from riskloom.operators.bars import by_ticker
 from riskloom.operators.options import latest_chain
 from riskloom.operators.sentiment import DAILY_BAND
-from riskloom.plans.indicators import ROLLING_VOLATILITY_SQL, VALID_BARS_SQL, VAR_TARGET_SQL, load_bars
+from riskloom.plans.indicators import (
+    ROLLING_VOLATILITY_SQL, SIMPLE_RETURNS_SQL, VALID_BARS_SQL, VAR_TARGET_SQL, load_bars, simple_returns,
+)
+from riskloom.plans.macro import VOLATILITY_INDEX
 from riskloom.plans.options import MARKET_INDEX
 from riskloom.plans.sentiment import daily_sentiment
 from riskloom.sources.tables import OPTION_CONTRACTS, read_table
 
 VAR_TAIL = 0.05
 CHI2_95 = 3.841  # 95% quantile of the chi-squared distribution with one degree of freedom
+PAST_DATES = 250  # portfolio returns that a day's value at risk is taken from
 HORIZONS = 5
 MAX_WAIT_DAYS = 7
 PLACEHOLDER_IV = 0.00001  # what the vendor sends when it has no implied volatility
@@ -59,6 +63,38 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
                     "worst_excess", "kupiec_lr", (F.col("kupiec_lr") > CHI2_95).alias("rejected")))
 
 
+# --------------------------------------------------------------------------- portfolio VaR
+
+def historical_var(returns: DataFrame, past_dates: int = PAST_DATES, tail: float = VAR_TAIL) -> DataFrame:
+    """Adds var_95, expected_shortfall and breach to one portfolio's returns (date, portfolio_return).
+
+    Both figures come from the ``past_dates`` returns before a date and are NULL while there
+    are fewer.  The window spans the whole table, which has one row per trading day.
+    """
+    worst = math.ceil(past_dates * tail)
+    before = Window.orderBy("date").rowsBetween(-past_dates, -1)
+    past = F.collect_list("portfolio_return").over(before)
+    losses = F.slice(F.sort_array("_past"), 1, worst)
+    mean = F.aggregate("_losses", F.lit(0.0), lambda total, x: total + x) / worst
+    return (returns.withColumn("_past", past)
+            .withColumn("_losses", F.when(F.size("_past") == past_dates, losses))
+            .withColumn("var_95", -F.element_at("_losses", worst))
+            # Rounding must not put the mean of equal losses below their value.
+            .withColumn("expected_shortfall", F.when(F.col("var_95").isNotNull(), F.greatest(-mean, "var_95")))
+            .withColumn("breach", F.col("portfolio_return") < -F.col("var_95"))
+            .drop("_past", "_losses"))
+
+
+def portfolio_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily value at risk and expected shortfall of all tickers held in equal parts, with breaches.
+
+    A date's return is the mean over the tickers that have one; the volatility index cannot be held.
+    """
+    held = simple_returns(spark, data_dir).where((F.col("ticker") != VOLATILITY_INDEX) & is_finite("returns_1d"))
+    return historical_var(held.groupBy("date").agg(F.count("*").alias("tickers"),
+                                                   F.avg("returns_1d").alias("portfolio_return")))
+
+
 # --------------------------------------------------------------------------- news events
 
 def first_bar_after(events: DataFrame, bars: DataFrame, columns: list[str]) -> DataFrame:
@@ -189,3 +225,18 @@ latest AS (
 )
 SELECT *, call_gamma - put_gamma AS net_gamma FROM e
 """
+
+PORTFOLIO_VAR_SQL = f"""
+WITH r AS ({SIMPLE_RETURNS_SQL}),
+p AS (
+    SELECT date, count(*) AS tickers, avg(returns_1d) AS portfolio_return, row_number() OVER (ORDER BY date) AS i
+    FROM r WHERE ticker <> '^VLX' AND isfinite(returns_1d) GROUP BY date
+), past AS (
+    SELECT a.i, b.portfolio_return AS r, row_number() OVER (PARTITION BY a.i ORDER BY b.portfolio_return) AS k
+    FROM p a JOIN p b ON b.i BETWEEN a.i - 250 AND a.i - 1 WHERE a.i > 250
+), v AS (
+    SELECT i, -max(r) AS var_95, -avg(r) AS expected_shortfall FROM past WHERE k <= 13 GROUP BY i
+)
+SELECT date, tickers, portfolio_return, var_95, expected_shortfall, portfolio_return < -var_95 AS breach
+FROM p LEFT JOIN v USING (i)
+"""

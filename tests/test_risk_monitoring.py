@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import diagnostics
 from riskloom.operators.features import FEATURES
-from riskloom.plans import indicators, monitoring, risk, sentiment, training
+from riskloom.plans import indicators, monitoring, options, risk, sentiment, training
 
 
 def test_kupiec_statistic(spark):
@@ -23,6 +23,28 @@ def test_dollar_gamma_of_a_worked_contract(spark):
     assert spark.range(1).select(value).first()[0] == pytest.approx(4455.852209, abs=1e-6)
 
 
+def test_portfolio_var_takes_the_worst_of_the_past_only(spark):
+    start = dt.date(2024, 1, 1)
+    returns = [0.001 * ((7 * i) % 41 - 20) for i in range(60)]
+    rows = [(start + dt.timedelta(days=i), r) for i, r in enumerate(returns)]
+    got = risk.historical_var(spark.createDataFrame(rows, "date date, portfolio_return double"), 50).orderBy("date").collect()
+    for i, row in enumerate(got):
+        if i < 50:
+            assert (row.var_95, row.expected_shortfall, row.breach) == (None, None, None)
+        else:
+            worst = sorted(returns[i - 50:i])[:3]
+            assert row.var_95 == -worst[2] and row.expected_shortfall == pytest.approx(-sum(worst) / 3)
+            assert row.expected_shortfall >= row.var_95 and row.breach == (returns[i] < worst[2])
+
+
+def test_volatility_ranks_of_a_short_history(spark):
+    days = [("A", dt.date(2024, 1, d), iv) for d, iv in ((1, 0.2), (2, 0.4), (3, 0.3))] + [("A", dt.date(2025, 1, 1), 0.3)]
+    got = options.implied_volatility_ranks(spark.createDataFrame(days, "ticker string, date date, call_iv double"))
+    ranks = [(r.days, r.iv_rank, r.iv_percentile) for r in got.orderBy("date").collect()]
+    assert ranks[0] == (1, None, None) and ranks[1] == (2, 100.0, 100.0)
+    assert ranks[2] == pytest.approx((3, 50.0, 50.0)) and ranks[3] == (2, None, 0.0)
+
+
 def test_event_study_matches_a_loop_over_events(spark, small_dir):
     got = {(r.label, r.horizon): r for r in risk.sentiment_event_study(spark, small_dir).collect()}
     bars = indicators.load_bars(spark, small_dir).select("ticker", "date", "close").toPandas()

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import boosting
 from riskloom.operators import features as feat
 from riskloom.operators import indicators as ind
 from riskloom.operators import model as mdl
@@ -146,3 +147,22 @@ def test_backfill_option_and_random_split(spark):
     assert 0.18 < share < 0.22
     b = feat.random_split(many.repartition(7))
     assert b.join(feat.random_split(many), ["ticker", "date", "split"]).count() == 20000
+
+
+def test_trees_grow_alike_in_one_task_and_in_many(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 3))
+    x[::7, 2] = np.nan
+    y = np.where(x[:, 0] > 0.5, 4.0, 0.0) + np.where(np.nan_to_num(x[:, 2], nan=9.0) > 1, 2.0, 0.0) + x[:, 1]
+    df = spark.createDataFrame([tuple(map(float, (*row, out))) for row, out in zip(x, y)], "a double, b double, c double, y double")
+    settings = dict(trees=12, depth=3, step=0.3, row_share=1.0, feature_share=1.0, min_rows=5, seed=1)
+    rules = [F.lit(True), F.col("a") > 0]
+    one = boosting.fit_models(df, ["a", "b", "c"], "y", rules, **settings)
+    monkeypatch.setattr(boosting, "ROWS_IN_ONE_TASK", 0)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 500)
+    many = boosting.fit_models(df, ["a", "b", "c"], "y", rules, **settings)
+    for rule, left, right in zip(rules, one, many):
+        part = df.where(rule)
+        a, b = (model.transform(part).toPandas() for model in (left, right))
+        assert np.allclose(np.sort(a.prediction), np.sort(b.prediction), atol=1e-4)
+        assert ((a.y - a.prediction) ** 2).sum() < 0.05 * ((a.y - a.y.mean()) ** 2).sum()

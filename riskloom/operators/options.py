@@ -17,6 +17,7 @@ from riskloom.functions.columns import is_present, ratio_or
 CHAIN_KEYS = ("ticker", "snapshot_date")
 CHAIN_COLUMNS = ("ticker", "snapshot_date", "contract_symbol", "expiry", "side", "strike",
                  "volume", "implied_volatility")
+ROWS_PER_TASK = 200_000  # whole contract rows that a task sorts and compares, about 300 MB
 
 
 def _latest_fetch(contracts: DataFrame) -> DataFrame:
@@ -26,8 +27,13 @@ def _latest_fetch(contracts: DataFrame) -> DataFrame:
 
 
 def latest_chain(contracts: DataFrame) -> DataFrame:
-    """Contracts of all expiries in the latest fetch of each chain; identical rows count once."""
-    return _latest_fetch(contracts).dropDuplicates()
+    """Contracts of all expiries in the latest fetch of each chain; identical rows count once.
+
+    Whole rows are held to tell copies apart, so the chains are dealt over as many tasks as
+    the number of rows asks for.  ``contracts`` should be stored, as it is counted first.
+    """
+    tasks = max(contracts.sparkSession.sparkContext.defaultParallelism, contracts.count() // ROWS_PER_TASK + 1)
+    return _latest_fetch(contracts.repartition(tasks, *CHAIN_KEYS)).dropDuplicates()
 
 
 def nearest_expiry_chain(contracts: DataFrame) -> DataFrame:

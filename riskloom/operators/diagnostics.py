@@ -7,6 +7,8 @@ per feature.  Nothing is exploded per cell.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType, ByteType
@@ -16,6 +18,11 @@ from riskloom.functions.columns import is_finite, is_infinite, is_missing
 # A feature whose sample standard deviation exceeds 100 is flagged as suspicious.
 SUSPICIOUS_STD = 100.0
 TOP_VARIANCE = 10
+# Splits whose distributions are compared.
+SIDES = ("train", "test")
+# Ranges that a column's values are counted in first, and about how many rows their bounds are taken from.
+VALUE_RANGES = 2000
+BOUND_ROWS = 100_000
 
 _STATS = ("rows", "missing", "infinite", "min_value", "max_value", "variance", "std")
 
@@ -92,35 +99,93 @@ def high_spread(profile: DataFrame) -> DataFrame:
     return profile.where(F.col("std") > SUSPICIOUS_STD).select("feature", "std")
 
 
+def _places(column: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """The range of each value: 0 for NULL, then by ascending upper bound; NaN counts as the largest number."""
+    places = np.searchsorted(bounds, column.to_numpy(zero_copy_only=False)) + 1
+    return np.where(column.is_null().to_numpy(zero_copy_only=False), 0, places) if column.null_count else places
+
+
+def _range_counts(sided: DataFrame, bounds: list[np.ndarray]) -> np.ndarray:
+    """Rows by side, column and range, counted in one pass: an array (2, columns, ranges)."""
+    size = max(map(len, bounds)) + 2
+
+    def count(batches):
+        total = np.zeros((len(bounds), 2 * size), "int64")
+        for batch in batches:
+            side, *columns = batch.columns
+            first = side.to_numpy(zero_copy_only=False) * size
+            for i, column in enumerate(columns):
+                total[i] += np.bincount(first + _places(column, bounds[i]), minlength=2 * size)
+        column, cell = total.nonzero()
+        yield pa.RecordBatch.from_pydict({"column": column, "cell": cell, "rows": total[column, cell]})
+
+    out = np.zeros((len(bounds), 2 * size), "int64")
+    found = sided.mapInArrow(count, "column bigint, cell bigint, rows bigint").groupBy("column", "cell").agg(F.sum("rows"))
+    for column, cell, rows in found.collect():
+        out[column, cell] = rows
+    return out.reshape(len(bounds), 2, size).swapaxes(0, 1)
+
+
+def _values_within(sided: DataFrame, bounds: list[np.ndarray], wanted: np.ndarray) -> DataFrame:
+    """Rows per side of each distinct value in the wanted ranges, an array (columns, ranges) of booleans."""
+    def pick(batches):
+        for batch in batches:
+            side, *columns = batch.columns
+            side = side.to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero(wanted.any(axis=1)):
+                places = _places(columns[i], bounds[i])
+                inside = wanted[i, places]
+                yield pa.RecordBatch.from_pydict({
+                    "column": np.full(inside.sum(), i), "place": places[inside],
+                    "value": columns[i].filter(pa.array(inside)), "side": side[inside]})
+
+    picked = sided.mapInArrow(pick, "column bigint, place bigint, value double, side bigint")
+    return picked.groupBy("column", "place", "value").agg(*(F.count_if(F.col("side") == i).alias(s)
+                                                            for i, s in enumerate(SIDES)))
+
+
 def distribution_shift(rows: DataFrame, cols) -> DataFrame:
     """Per column: rows and mean of the 'train' and 'test' split, and their Kolmogorov-Smirnov distance.
 
     The distance is the greatest difference between the shares of both splits at or below
-    any value, computed exactly.  Values are counted, range-partitioned and summed per
-    partition, so no task holds a whole column.  What needs an empty split is NULL.
+    any value, computed exactly.  Rows are first counted in ranges of values, which gives the
+    difference at every range's end and a limit for it inside.  Only the ranges whose limit is
+    above the greatest difference so far are then looked at value by value.  The ranges' bounds
+    come from some of the rows, which affects the work but not the result.  What needs an empty
+    split is NULL.  ``rows`` is read several times, so it should be stored.
     """
-    sides = ("train", "test")
-    counts = (rows.select("split", *cols).unpivot("split", list(cols), "feature", "value")
-              .groupBy("feature", "value").agg(*(F.count_if(F.col("split") == s).alias(s) for s in sides)))
-    # The checkpoint fixes which partition a value is in.
-    ranged = (counts.repartitionByRange("feature", "value")
-              .withColumn("part", F.spark_partition_id()).checkpoint())
-    feature = Window.partitionBy("feature")
-    earlier = feature.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (ranged.groupBy("feature", "part").agg(
-                *(F.sum(s).alias(s) for s in sides), *(F.sum(F.col("value") * F.col(s)).alias(f"{s}_sum") for s in sides))
-             .select("feature", "part",
-                     *(F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"{s}_before") for s in sides),
-                     *(F.sum(s).over(feature).alias(f"{s}_rows") for s in sides),
-                     *((F.sum(f"{s}_sum").over(feature) / F.nullif(F.sum(s).over(feature), F.lit(0))).alias(f"{s}_mean")
-                       for s in sides)))
-    so_far = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    share = {s: (F.col(f"{s}_before") + F.col(f"{s}_here")) / F.nullif(F.col(f"{s}_rows"), F.lit(0)) for s in sides}
-    totals = [f"{s}_{what}" for what in ("rows", "mean") for s in sides]
-    shifts = (ranged.withColumns({f"{s}_here": F.sum(s).over(so_far) for s in sides})
-              .join(F.broadcast(parts), ["feature", "part"])  # about one row per partition
-              .groupBy("feature").agg(*(F.first(c).alias(c) for c in totals),
-                                      F.max(F.abs(share["train"] - share["test"])).alias("ks")))
-    names = rows.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
-    return names.join(shifts, "feature", "left").select(
-        "feature", *(F.coalesce(f"{s}_rows", F.lit(0)).alias(f"{s}_rows") for s in sides), "train_mean", "test_mean", "ks")
+    spark, cols = rows.sparkSession, list(cols)
+    side = F.when(F.col("split") == SIDES[0], 0).when(F.col("split") == SIDES[1], 1).cast("bigint")
+    sided = rows.select(side.alias("_side"), *(F.col(c).cast("double").alias(c) for c in cols)).where("_side is not null")
+    totals = sided.agg(*(F.count_if(F.col("_side") == i) for i in (0, 1)),
+                       *(F.sum(F.when(F.col("_side") == i, F.col(c))) for c in cols for i in (0, 1))).first()
+    n, sums = totals[:2], totals[2:]
+    means = [[total / count if count and total is not None else None for total, count in zip(sums[2 * i:2 * i + 2], n)]
+             for i in range(len(cols))]
+    schema = "feature string, train_rows bigint, test_rows bigint, train_mean double, test_mean double, ks double"
+    if not all(n):
+        return spark.createDataFrame([(c, *n, *mean, None) for c, mean in zip(cols, means)], schema)
+    steps = [(i + 0.5) / VALUE_RANGES for i in range(VALUE_RANGES)]
+    some = sided.sample(min(1.0, BOUND_ROWS / sum(n)), seed=0)
+    bounds = [np.unique(np.array(q, "float64")) for q in some.approxQuantile(cols, steps, 0.5 / VALUE_RANGES)]
+    counts = _range_counts(sided, bounds)
+    after = counts.cumsum(axis=2)
+    shares = after / np.reshape(n, (2, 1, 1))
+    known = np.abs(shares[0] - shares[1]).max(axis=1)
+    before = after - counts
+    start = before / np.reshape(n, (2, 1, 1))
+    limit = np.maximum(shares[0] - start[1], shares[1] - start[0])
+    wanted = (limit > known[:, None]) & (counts.sum(axis=0) > 1)
+    wanted[:, 0] = False  # NULL is one value
+    column, place = wanted.nonzero()
+    so_far = spark.createDataFrame(
+        [tuple(map(int, row)) for row in zip(column, place, *before[:, column, place])],
+        "column bigint, place bigint, train_before bigint, test_before bigint")
+    running = Window.partitionBy("column", "place").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    share = [(F.col(f"{s}_before") + F.col(f"{s}_here")) / F.lit(count) for s, count in zip(SIDES, n)]
+    inside = (_values_within(sided, bounds, wanted).withColumns({f"{s}_here": F.sum(s).over(running) for s in SIDES})
+              .join(F.broadcast(so_far), ["column", "place"])
+              .groupBy("column").agg(F.max(F.abs(share[0] - share[1]))))
+    found = dict(map(tuple, inside.collect()))
+    return spark.createDataFrame([(c, *n, *mean, max(float(known[i]), found.get(i, 0.0)))
+                                  for i, (c, mean) in enumerate(zip(cols, means))], schema)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import diagnostics
+from riskloom.operators import options as chains
 from riskloom.operators.features import FEATURES
 from riskloom.plans import indicators, monitoring, options, risk, sentiment, training
 
@@ -116,3 +117,33 @@ def test_newest_features_carry_the_last_known_value(spark):
                                  f"ticker string, date date, {FEATURES[0]} double, {FEATURES[1]} double, {other}")
     got = {r.ticker: tuple(r)[1:5] for r in training.newest_features(rows).collect()}
     assert got == {"A": (dt.date(2025, 1, 2), 5.0, 0.0, 0.0), "B": (dt.date(2024, 1, 1), 7.0, 8.0, 0.0)}
+
+
+def test_chains_are_dealt_by_their_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(chains, "ROWS_PER_TASK", 100)
+    rows = spark.range(4000).selectExpr(
+        "concat('T', id % 50) AS ticker", "date_add(DATE'2025-01-01', cast(id % 40 AS int)) AS snapshot_date",
+        "id % 2000 AS contract_symbol", "timestamp_seconds(1 + id % 2000 % 3) AS fetched_at")
+    chain = chains.latest_chain(rows)
+    held = chain.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert chain.rdd.getNumPartitions() >= 40 and held.max() < 400
+    last = {}
+    for r in rows.distinct().collect():
+        last.setdefault((r.ticker, r.snapshot_date), []).append(r)
+    want = [r for group in last.values() for r in group if r.fetched_at == max(x.fetched_at for x in group)]
+    assert sorted(chain.collect()) == sorted(want)
+
+
+def test_distribution_shift_finds_the_value_inside_a_range(spark, monkeypatch):
+    monkeypatch.setattr(diagnostics, "VALUE_RANGES", 5)
+    rng = np.random.default_rng(8)
+    train, test = rng.normal(size=700), rng.normal(0.3, 1.2, size=400)
+    train[::50], test[::9] = np.nan, np.inf
+    values = [*map(float, train), *map(float, test)]
+    rows = [("train" if i < 700 else "test", None if i % 31 == 0 else v) for i, v in enumerate(values)]
+    got = diagnostics.distribution_shift(spark.createDataFrame(rows, "split string, x double"), ["x"]).first()
+    # NULL comes before all numbers, NaN after them.
+    order = [(0, 0.0) if v is None else (2, 0.0) if np.isnan(v) else (1, v) for _, v in rows]
+    share = [lambda at, part=part: sum(v <= at for v in part) / len(part) for part in (order[:700], order[700:])]
+    assert got.ks == pytest.approx(max(abs(share[0](v) - share[1](v)) for v in order), abs=1e-12)
+    assert (got.train_rows, got.test_rows) == (700, 400)

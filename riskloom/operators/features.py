@@ -74,14 +74,15 @@ def prefer_first(sources: list[tuple[str, DataFrame]], keys: list[str],
     """One row per key across sources; the whole row of the earliest-listed source wins.
 
     Adds ``source`` with the winning source's name.  A ``min`` over a struct led by
-    the source rank, so the pick is a partial aggregate, not a sort.
+    the source rank.  Rows are hashed by the first key alone, so that windows and joins
+    on it need no further shuffle.
     """
     tagged = None
     for rank, (name, df) in enumerate(sources):
         part = df.select(*keys, F.struct(F.lit(rank).alias("_rank"), F.lit(name).alias("source"),
                                          *[F.col(c) for c in value_cols]).alias("_row"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    return (tagged.groupBy(*keys).agg(F.min("_row").alias("_row"))
+    return (tagged.repartition(keys[0]).groupBy(*keys).agg(F.min("_row").alias("_row"))
             .select(*keys, "_row.source", *[F.col(f"_row.{c}").alias(c) for c in value_cols]))
 
 
@@ -97,9 +98,9 @@ def technical_union(history: DataFrame, table: DataFrame) -> DataFrame:
 def technical_union_sourced(sourced: DataFrame) -> DataFrame:
     """Indicators of ``sourced_bars`` (one series per ticker and source), history winning.
 
-    Adds ``source``; one row per (ticker, date) of either source.
+    Adds ``source``; one row per (ticker, date) of either source, hashed by ticker.
     """
-    ind_rows = ind.technical_indicators(sourced, keys=("ticker", "source"))
+    ind_rows = ind.technical_indicators(sourced, keys=("ticker", "source")).repartition("ticker")
     rank = F.when(F.col("source") == "history", 0).otherwise(1)
     picked = ind_rows.groupBy("ticker", "date").agg(F.min(F.struct(
         rank.alias("_rank"), F.col("source"), *[F.col(c) for c in TECHNICAL_FEATURES])).alias("_row"))
@@ -129,15 +130,16 @@ def join_features(technical: DataFrame, sentiment: DataFrame, macro: DataFrame,
 
     Dates match exactly.  ``macro`` has one row per calendar day, a size bounded
     by the calendar rather than the data, so it is broadcast.  Unmatched sides
-    stay NULL, encodings included.
+    stay NULL, encodings included.  The narrower sides are hashed by ticker alone, as
+    the technical rows are, so these and the joined rows need no further shuffle.
     """
     opts = options.select("ticker", "date", "gamma_exposure", "iv_rank",
                           F.col("put_call_ratio").alias("options_put_call_ratio"), "put_skew",
                           rules.signal_code("gamma_signal").alias("gamma_signal_encoded"))
     out = (technical.select("ticker", "date", *TECHNICAL_FEATURES)
-           .join(sentiment.select("ticker", "date", *SENTIMENT_FEATURES), ["ticker", "date"], "left")
+           .join(sentiment.select("ticker", "date", *SENTIMENT_FEATURES).repartition("ticker"), ["ticker", "date"], "left")
            .join(F.broadcast(macro.select("date", *MACRO_FEATURES)), "date", "left")
-           .join(opts, ["ticker", "date"], "left"))
+           .join(opts.repartition("ticker"), ["ticker", "date"], "left"))
     return out.select("ticker", "date", *FEATURES)
 
 

@@ -74,38 +74,40 @@ def prefer_first(sources: list[tuple[str, DataFrame]], keys: list[str],
     """One row per key across sources; the whole row of the earliest-listed source wins.
 
     Adds ``source`` with the winning source's name.  A ``min`` over a struct led by
-    the source rank.  Rows are hashed by the first key alone, so that windows and joins
-    on it need no further shuffle.
+    the source rank, so the pick is a partial aggregate, not a sort.
     """
     tagged = None
     for rank, (name, df) in enumerate(sources):
         part = df.select(*keys, F.struct(F.lit(rank).alias("_rank"), F.lit(name).alias("source"),
                                          *[F.col(c) for c in value_cols]).alias("_row"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    return (tagged.repartition(keys[0]).groupBy(*keys).agg(F.min("_row").alias("_row"))
+    return (tagged.groupBy(*keys).agg(F.min("_row").alias("_row"))
             .select(*keys, "_row.source", *[F.col(f"_row.{c}").alias(c) for c in value_cols]))
 
 
-def technical_union(history: DataFrame, table: DataFrame) -> DataFrame:
-    """History indicator rows over computed rows per (ticker, date), history winning.
+def _source_rank():
+    return F.when(F.col("source") == "history", 0).otherwise(1)
+
+
+def history_first(rows: DataFrame) -> DataFrame:
+    """One row per (ticker, date) of ``technical_sources`` or of indicators by source, history winning."""
+    row = F.min(F.struct(_source_rank().alias("_rank"), "source", *TECHNICAL_FEATURES)).alias("_row")
+    return (rows.groupBy("ticker", "date").agg(row)
+            .select("ticker", "date", "_row.source", *(F.col(f"_row.{c}").alias(c) for c in TECHNICAL_FEATURES)))
 
-    Both inputs carry ticker, date and the indicator columns.
-    """
-    return prefer_first([("history", history), ("table", table)], ["ticker", "date"],
-                        list(TECHNICAL_FEATURES))
 
+def technical_sources(history: DataFrame, table: DataFrame) -> DataFrame:
+    """History and computed indicator rows with their ``source``; a (ticker, date) can be in both."""
+    return (history.select("ticker", "date", F.lit("history").alias("source"), *TECHNICAL_FEATURES)
+            .unionByName(table.select("ticker", "date", F.lit("table").alias("source"), *TECHNICAL_FEATURES)))
 
-def technical_union_sourced(sourced: DataFrame) -> DataFrame:
-    """Indicators of ``sourced_bars`` (one series per ticker and source), history winning.
 
-    Adds ``source``; one row per (ticker, date) of either source, hashed by ticker.
+def technical_union(history: DataFrame, table: DataFrame) -> DataFrame:
+    """History indicator rows over computed rows per (ticker, date), history winning.
+
+    Both inputs carry ticker, date and the indicator columns.
     """
-    ind_rows = ind.technical_indicators(sourced, keys=("ticker", "source")).repartition("ticker")
-    rank = F.when(F.col("source") == "history", 0).otherwise(1)
-    picked = ind_rows.groupBy("ticker", "date").agg(F.min(F.struct(
-        rank.alias("_rank"), F.col("source"), *[F.col(c) for c in TECHNICAL_FEATURES])).alias("_row"))
-    return picked.select("ticker", "date", "_row.source",
-                         *[F.col(f"_row.{c}").alias(c) for c in TECHNICAL_FEATURES])
+    return history_first(technical_sources(history, table))
 
 
 def macro_union(history: DataFrame, table: DataFrame) -> DataFrame:
@@ -126,20 +128,25 @@ def macro_union(history: DataFrame, table: DataFrame) -> DataFrame:
 
 def join_features(technical: DataFrame, sentiment: DataFrame, macro: DataFrame,
                   options: DataFrame) -> DataFrame:
-    """Left-join sentiment, macro and options features onto the technical rows.
-
-    Dates match exactly.  ``macro`` has one row per calendar day, a size bounded
-    by the calendar rather than the data, so it is broadcast.  Unmatched sides
-    stay NULL, encodings included.  The narrower sides are hashed by ticker alone, as
-    the technical rows are, so these and the joined rows need no further shuffle.
+    """Sentiment, macro and options features beside the technical rows, one row per (ticker, date).
+
+    ``technical`` has at most one row per ticker, date and source, and history wins; the other
+    sides have one row per key.  Dates match exactly.  The sides are stacked, hashed by ticker
+    alone and folded per day: a join on both keys would move the wide rows twice more, once for
+    the join and once for the windows by ticker that follow.  ``macro`` has one row per calendar
+    day, a size bounded by the calendar rather than the data, so it is broadcast.  Unmatched
+    sides stay NULL, encodings included.
     """
     opts = options.select("ticker", "date", "gamma_exposure", "iv_rank",
                           F.col("put_call_ratio").alias("options_put_call_ratio"), "put_skew",
                           rules.signal_code("gamma_signal").alias("gamma_signal_encoded"))
-    out = (technical.select("ticker", "date", *TECHNICAL_FEATURES)
-           .join(sentiment.select("ticker", "date", *SENTIMENT_FEATURES).repartition("ticker"), ["ticker", "date"], "left")
-           .join(F.broadcast(macro.select("date", *MACRO_FEATURES)), "date", "left")
-           .join(opts.repartition("ticker"), ["ticker", "date"], "left"))
+    stacked = (technical.select("ticker", "date", _source_rank().alias("_rank"), *TECHNICAL_FEATURES)
+               .unionByName(sentiment.select("ticker", "date", *SENTIMENT_FEATURES), allowMissingColumns=True)
+               .unionByName(opts, allowMissingColumns=True).repartition("ticker"))
+    days = stacked.groupBy("ticker", "date").agg(
+        F.min("_rank").alias("_rank"), *(F.min_by(c, "_rank").alias(c) for c in TECHNICAL_FEATURES),
+        *(F.first(c, ignorenulls=True).alias(c) for c in (*SENTIMENT_FEATURES, *OPTIONS_FEATURES)))
+    out = days.where("_rank is not null").join(F.broadcast(macro.select("date", *MACRO_FEATURES)), "date", "left")
     return out.select("ticker", "date", *FEATURES)
 
 

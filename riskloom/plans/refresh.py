@@ -66,7 +66,7 @@ def stored_training_rows(spark: SparkSession, data_dir: str, tables: FeatureTabl
     An absent history export counts as empty.
     """
     history = ind.technical_indicators(feat.history_bars(read_history(spark, data_dir, PRICE_HISTORY)))
-    technical = feat.technical_union(history, spark.read.parquet(tables.indicators))
+    technical = feat.technical_sources(history, spark.read.parquet(tables.indicators))
     sentiment = sent.daily_features(spark.read.parquet(tables.sentiment),
                                     sentiment_plans.load_articles(spark, data_dir))
     macro = feat.macro_union(mac.history_regimes(read_history(spark, data_dir, MACRO_HISTORY)),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import features as feat
+from riskloom.operators import indicators as ind
 from riskloom.operators import macro as mac
 from riskloom.operators import model as mdl
 from riskloom.operators.ordering import global_position
@@ -37,14 +38,19 @@ REGISTRY_COLUMNS = ("model_version", "model_name", "training_date", "train_r2",
 
 # --------------------------------------------------------------------------- feature table
 
-def technical_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History indicator rows over computed ones per (ticker, date), unordered.
+def technical_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator rows of the history and of landed quotes, with their ``source``, unordered.
 
     Indicators are computed per ticker and source in one pass over both sources.
     """
     sourced = feat.sourced_bars(read_table(spark, data_dir, QUOTES),
                                 read_history(spark, data_dir, PRICE_HISTORY))
-    return feat.technical_union_sourced(sourced)
+    return ind.technical_indicators(sourced, keys=("ticker", "source"))
+
+
+def technical_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History indicator rows over computed ones per (ticker, date), unordered."""
+    return feat.history_first(technical_series(spark, data_dir))
 
 
 def technical_history_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def macro_history_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Technical, sentiment, macro and options features per (ticker, day), before filling."""
     return feat.join_features(
-        technical_rows(spark, data_dir),
+        technical_series(spark, data_dir),
         sentiment_plans.sentiment_features(spark, data_dir),
         macro_rows(spark, data_dir),
         options_plans.options_table(spark, data_dir))
@@ -88,9 +94,9 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.training_rows(feature_join(spark, data_dir))
 
 
-def save_training_set(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write the training set (features in order) and return it reloaded from storage."""
-    rows.select(*TRAINING_COLUMNS, "label_date").write.mode("errorifexists").parquet(path)
+def save_training_set(spark: SparkSession, rows: DataFrame, path: str, *extra: str) -> DataFrame:
+    """Write the training set (features in order, then ``extra`` columns) and return it reloaded from storage."""
+    rows.select(*TRAINING_COLUMNS, "label_date", *extra).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

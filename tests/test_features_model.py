@@ -166,3 +166,16 @@ def test_trees_grow_alike_in_one_task_and_in_many(spark, monkeypatch):
         a, b = (model.transform(part).toPandas() for model in (left, right))
         assert np.allclose(np.sort(a.prediction), np.sort(b.prediction), atol=1e-4)
         assert ((a.y - a.prediction) ** 2).sum() < 0.05 * ((a.y - a.y.mean()) ** 2).sum()
+
+
+def test_half_a_million_rows_need_no_job_per_level(spark):
+    df = spark.range(450_000, numPartitions=4).select((F.col("id") % 100).alias("a"), (F.col("id") % 7).alias("b"),
+                                                     (F.col("id") % 100 * 2.0).alias("y"))
+    spark.sparkContext.setJobGroup("growing", "trees over half a million rows")
+    try:
+        model, = boosting.fit_models(df, ["a", "b"], "y", [F.lit(True)], trees=8, depth=4, step=0.5, row_share=0.7,
+                                     feature_share=1.0, min_rows=5, seed=1)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert model.split_counts()["a"] > 8
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("growing")) < 8 * 4

@@ -1,5 +1,7 @@
 """The model's jobs with few trees, and reports that follow from stored tables, against plain Python."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,17 @@ def test_forecasts_are_stored_once(spark, rows, trained):
     assert np.isfinite(first.forecast_var_95).all()
 
 
+def test_audit_grows_folds_beside_the_saved_model(spark, small_dir, rows, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    fold_fits, saved_fit = training.cross_validated, training.train_and_register
+    monkeypatch.setattr(training, "load_training_set", lambda *_: rows)
+    monkeypatch.setattr(training, "cross_validated", lambda *a: both.wait() < 2 and fold_fits(*a, maxIter=2))
+    monkeypatch.setattr(training, "train_and_register", lambda *a, **k: both.wait() < 2 and saved_fit(*a, **k, maxIter=2))
+    got = training.check_overfitting(spark, small_dir).first()
+    scores = [r.r2 for r in fold_fits(spark, rows, maxIter=2).collect()]
+    assert (got.cv_mean, got.cv_std) == pytest.approx((np.mean(scores), np.std(scores)))
+
+
 def test_folds_cover_all_rows(spark, rows):
     n = rows.count()
     got = training.cross_validated(spark, rows, folds=3, maxIter=1).toPandas().sort_values("fold")

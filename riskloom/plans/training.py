@@ -13,6 +13,7 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,10 +102,13 @@ def save_training_set(spark: SparkSession, rows: DataFrame, path: str, *extra: s
     return spark.read.parquet(path)
 
 
+def new_training_path(spark: SparkSession) -> str:
+    return f"{run_folder(spark, 'training_set')}/training_set"
+
+
 def load_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, save and reload the training set (with label_date)."""
-    path = f"{run_folder(spark, 'training_set')}/training_set"
-    return save_training_set(spark, training_frame(spark, data_dir), path)
+    return save_training_set(spark, training_frame(spark, data_dir), new_training_path(spark))
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,8 +279,13 @@ def forecast_next_day_var(spark: SparkSession, data_dir: str) -> DataFrame:
     age_days tells how far a ticker's newest day lies behind the newest of all, so that
     halted and delisted tickers show.
     """
-    trained = train_and_register(spark, load_training_set(spark, data_dir), reuse=True)
-    stored = store_forecasts(spark, trained, newest_features(feature_join(spark, data_dir)))
+    joined = feature_join(spark, data_dir).persist(StorageLevel.DISK_ONLY)  # read twice, built once
+    try:
+        rows = save_training_set(spark, feat.training_rows(joined), new_training_path(spark))
+        newest = newest_features(joined).checkpoint()
+    finally:
+        joined.unpersist()
+    stored = store_forecasts(spark, train_and_register(spark, rows, reuse=True), newest)
     newest_day = F.lit(stored.agg(F.max("date")).first()[0]).cast("date")
     return stored.select("ticker", "date", F.datediff(newest_day, "date").alias("age_days"),
                          "volatility_20d", "model_version", "forecast_var_95")

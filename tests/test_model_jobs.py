@@ -58,6 +58,16 @@ def test_forecasts_are_stored_once(spark, rows, trained):
     assert np.isfinite(first.forecast_var_95).all()
 
 
+def test_forecast_joins_the_features_once(spark, small_dir, trained, monkeypatch):
+    join, joins = training.feature_join, []
+    monkeypatch.setattr(training, "feature_join", lambda *a: joins.append(join(*a)) or joins[-1])
+    monkeypatch.setattr(training, "train_and_register", lambda *_, **__: trained)
+    got = {r.ticker: r for r in training.forecast_next_day_var(spark, small_dir).collect()}
+    assert len(joins) == 1 and not joins[0].is_cached
+    newest = joins[0].groupBy("ticker").agg(F.max("date").alias("date")).collect()
+    assert {t: r.date for t, r in got.items()} == {r.ticker: r.date for r in newest}
+
+
 def test_audit_grows_folds_beside_the_saved_model(spark, small_dir, rows, monkeypatch):
     both = threading.Barrier(2, timeout=60)
     fold_fits, saved_fit = training.cross_validated, training.train_and_register

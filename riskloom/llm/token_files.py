@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,14 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.common import read_table
 from riskloom.llm.vocabularies import (
-    WordMemory, bpe_tokenizer, encoded_words, lots, read_vocabulary, vocabulary_path,
+    WordMemory, bpe_tokenizer, encoded_spaced_words, lots, read_vocabulary, vocabulary_path,
 )
 from riskloom.session import run_folder
 
 BLOCK_IDS = 4096
-SEGMENT_IDS = 1024 * BLOCK_IDS  # ids coded together; a longer document makes a longer segment
+# Ids coded together: the more blocks, the fewer vector operations.  A longer document makes a longer segment.
+SEGMENT_IDS = 2048 * BLOCK_IDS
+REMEMBERED_CHARS = 8_000_000  # of words whose ids a worker keeps, about 150 MB
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 SEGMENT_SCHEMA = ("segment long, id_bytes int, doc_ids array<long>, lengths array<long>, "
@@ -40,6 +43,7 @@ _FULL, _WORD = np.uint64(1 << 32), np.uint64(16)
 
 # Turns event frequencies into running sums; float32 is exact below 2**24.
 _SUMS = np.triu(np.ones((_EVENTS, _EVENTS + 1), np.float32), 1)
+_FIRST = np.arange(_EVENTS + 1, dtype=np.float32)  # every event counts once from the start
 
 
 class _Predictor:
@@ -59,11 +63,12 @@ class _Predictor:
         one = self.rows * _SIZES + self.size
         self.at = (self.rows, one, one * _SIZES + self.older_size)
         none, single, double = (counts.take(at, 0) for counts, at in zip(self.counts, self.at))
-        sums = (none + single + double).astype(np.float32) @ _SUMS + np.arange(_EVENTS + 1, dtype=np.float32)
+        sums = (none + single + double).astype(np.float32) @ _SUMS
+        sums += _FIRST
         place, mixed = self.rows * _SLOTS, self.last * 40503
         self.slots = (place + (mixed >> 4 & _SLOTS - 1), place + (mixed + self.older * 30011 >> 4 & _SLOTS - 1))
         short, long = (followers.take(slots) for followers, slots in zip(self.followers, self.slots))
-        return sums.astype(np.int64), short, long
+        return sums, short, long
 
     def learn(self, events: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
         for weight, counts, at in zip((1, 3, 9), self.counts, self.at):
@@ -78,8 +83,8 @@ _DIGITS = np.array([n.bit_length() for n in range(1 << 16)])
 
 def _narrow(low, span, cumulative, events, digits, rest):
     """The part of each block's interval that belongs to an event and the digits after it."""
-    rows = np.arange(len(low))
-    start, end = cumulative[rows, events].astype(np.uint64), cumulative[rows, events + 1].astype(np.uint64)
+    place = np.arange(0, cumulative.size, _EVENTS + 1) + events
+    start, end = cumulative.take(place).astype(np.uint64), cumulative.take(place + 1).astype(np.uint64)
     unit = span // cumulative[:, -1].astype(np.uint64)
     span = unit * (end - start) >> digits
     return low + unit * start + span * rest, span
@@ -135,7 +140,8 @@ def decode_blocks(data: list[bytes], length: int) -> np.ndarray:
         cumulative, short, long = model.predict()
         unit = span // cumulative[:, -1].astype(np.uint64)
         offset = code - low
-        events = (cumulative[:, 1:] <= np.minimum(offset // unit, cumulative[:, -1:].T[0] - 1).astype(np.int64)[:, None]).sum(1)
+        aim = np.minimum((offset // unit).astype(np.float32), cumulative[:, -1] - 1)
+        events = (cumulative[:, 1:] <= aim[:, None]).view(np.int8).sum(1, np.int8).astype(np.int64)
         digits = np.where(events < 17, np.maximum(events - 1, 0), 0).astype(np.uint64)
         start, end = (cumulative[model.rows, events + i].astype(np.uint64) for i in (0, 1))
         rest = (offset - unit * start) // (unit * (end - start) >> digits)
@@ -161,8 +167,8 @@ class WordEncoder:
     def __init__(self, vocabulary: bytes) -> None:
         tokenizer = bpe_tokenizer(vocabulary)
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.memory = WordMemory(lambda words: (np.array(ids, self.dtype).tobytes()
-                                                for ids in encoded_words(tokenizer, words)))
+        self.memory = WordMemory(lambda words: encoded_spaced_words(tokenizer, words, self.dtype),
+                                 chars=REMEMBERED_CHARS)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
@@ -173,6 +179,12 @@ class WordEncoder:
                 yield np.frombuffer(b"".join(map(known.__getitem__, words)), self.dtype)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: bytes) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(vocabulary)
+
+
 def _pack(segment: int, doc_ids: list, documents: list[np.ndarray]) -> pa.RecordBatch:
     id_bytes = documents[0].itemsize
     ids = np.concatenate(documents).view("<u2")  # wider ids are coded as two halves
@@ -220,7 +232,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, vocabular
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return encoded_segments(batches, WordEncoder(vocabulary.value), TaskContext.get().partitionId() << 32)
+        return encoded_segments(batches, word_encoder(vocabulary.value), TaskContext.get().partitionId() << 32)
 
     # Sampled sort keys go to the driver, so texts with one id are ordered by their hash.
     order = [F.asc_nulls_last("doc_id"), F.col("_text_hash")]

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import Any
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -53,6 +54,23 @@ def encoded_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]
             yield coded.ids
 
 
+def encoded_spaced_words(tokenizer: Tokenizer, words: list[str], dtype: np.dtype) -> Iterator[bytes]:
+    """Ids of each word, as bytes, for tokenisers that never join text across a space.
+
+    Words go in as one text, which takes about half the time of one text each; where a token
+    starts tells its word.
+    """
+    for at in range(0, len(words), ENCODED_WORDS):
+        part = words[at:at + ENCODED_WORDS]
+        coded = tokenizer.encode(" ".join(part), add_special_tokens=False)
+        starts = np.fromiter((start for start, _ in coded.offsets), np.int64, len(coded))
+        ends = np.searchsorted(starts, np.cumsum([len(word) + 1 for word in part])) * dtype.itemsize
+        ids, start = np.array(coded.ids, dtype).tobytes(), 0
+        for end in ends.tolist():
+            yield ids[start:end]
+            start = end
+
+
 @lru_cache(maxsize=2)
 def piece_tokenizer(vocabulary: bytes) -> SentencePieceProcessor:
     """A sentencepiece model."""
@@ -76,11 +94,12 @@ def lots(texts: Iterable[str | None]) -> Iterator[list[str]]:
 class WordMemory:
     """What ``find`` says about words: new words are asked for together, known ones remembered.
 
-    Everything but ``given`` is forgotten whenever ``REMEMBERED_CHARS`` characters are exceeded.
+    Everything but ``given`` is forgotten whenever ``chars`` characters are exceeded.
     """
 
-    def __init__(self, find: Callable[[list[str]], Iterable[Any]], given: dict[str, Any] | None = None) -> None:
-        self.find, self.given = find, given or {}
+    def __init__(self, find: Callable[[list[str]], Iterable[Any]], given: dict[str, Any] | None = None,
+                 chars: int = REMEMBERED_CHARS) -> None:
+        self.find, self.given, self.chars = find, given or {}, chars
         self.found, self.size = dict(self.given), 0
 
     def recall(self, texts: list[list[str]]) -> dict[str, Any]:
@@ -88,7 +107,7 @@ class WordMemory:
         words = set().union(*texts)
         new = list(words - self.found.keys())
         self.size += sum(map(len, new))
-        if self.size > REMEMBERED_CHARS:
+        if self.size > self.chars:
             self.found, new = dict(self.given), list(words - self.given.keys())
             self.size = sum(map(len, new))
         self.found.update(zip(new, self.find(new)))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from riskloom.llm import token_files
+from riskloom.llm import token_files, vocabularies
 from riskloom.llm.vocabularies import read_vocabulary
 from riskloom.session import run_folder
 
@@ -54,6 +54,28 @@ def test_wide_ids_survive():
     assert [list(ids) for ids in token_files.unpack(segment["lengths"], segment["blocks"], segment["id_bytes"])] == [[1 << 20, 3, 70_000], [2]]
 
 
+def test_new_words_are_encoded_together(vocabulary_file, monkeypatch):
+    # Made-up words: accents apart from their letters, other blanks, special tokens, and nothing at all.
+    words = ["It's", "", "e\u0301t\u00e9", "\u0301", "a\tb\r", "<|endoftext|>", "x<|startoftext|>y", "", "\U0001F600!", "12", "\u3000"]
+    calls, tokenizer = [], Tokenizer.from_file(vocabulary_file)
+
+    class Counting:
+        def encode(self, text, **settings):
+            calls.append(text)
+            return tokenizer.encode(text, **settings)
+
+    monkeypatch.setattr(vocabularies, "ENCODED_WORDS", 6)
+    got = list(vocabularies.encoded_spaced_words(Counting(), words, np.dtype("<u2")))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert len(calls) == 2
+
+
+def test_a_worker_keeps_its_words(vocabulary_file):
+    first = token_files.word_encoder(read_vocabulary(vocabulary_file))
+    list(first.encode(pa.array(["some words"])))
+    assert "words" in token_files.word_encoder(read_vocabulary(vocabulary_file)).memory.found
+
+
 def test_memory_stays_bounded_for_new_words(vocabulary_file):
     rng = np.random.default_rng(1)
     # Made-up texts of five million letters in which hardly any word occurs twice.
